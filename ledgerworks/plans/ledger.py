@@ -89,7 +89,8 @@ def valid_account_days(accounts: DataFrame, start, end) -> DataFrame:
                                   ["char_type", "currency_rk", "currency_code", "account_number"])
 
 
-def balance_series(seed: DataFrame, turnover: DataFrame, accounts: DataFrame, start, end) -> DataFrame:
+def balance_series(seed: DataFrame, turnover: DataFrame, accounts: DataFrame, start, end,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
     """Closing balances of every valid account on every day of [start, end].
 
     ``seed`` holds the balances of the day before ``start`` (account_rk,
@@ -97,9 +98,10 @@ def balance_series(seed: DataFrame, turnover: DataFrame, accounts: DataFrame, st
     An account not valid on the previous day restarts from 0, except on
     ``start`` where its seed applies. The sign of each day's movement follows
     the version valid that day; rouble balances are never revalued.
+    ``keep`` names columns of that version to carry into the output.
     """
     lo = as_date(start)
-    days = valid_account_days(accounts, start, end).select("account_rk", "on_date", "char_type")
+    days = valid_account_days(accounts, start, end).select("account_rk", "on_date", "char_type", *keep)
     moves = turnover.select(
         "account_rk", "on_date",
         (round2(F.col("debet_amount")) - round2(F.col("credit_amount"))).alias("m"),
@@ -121,7 +123,7 @@ def balance_series(seed: DataFrame, turnover: DataFrame, accounts: DataFrame, st
     return rows.select(
         "on_date", "account_rk",
         money(base + F.sum("d").over(running)).alias("balance_out"),
-        money(base_rub + F.sum("d_rub").over(running)).alias("balance_out_rub"))
+        money(base_rub + F.sum("d_rub").over(running)).alias("balance_out_rub"), *keep)
 
 
 def balance_backfill(t: LedgerTables, seed_date, start, end) -> DataFrame:
