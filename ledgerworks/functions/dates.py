@@ -49,4 +49,4 @@ TEXT_DATE_FORMATS = ("yyyy-MM-dd", "dd.MM.yyyy")
 def parse_text_date(text: Column, formats: tuple[str, ...] = TEXT_DATE_FORMATS) -> Column:
     """Parse a text date in any of ``formats``; NULL for NULL or unparseable text."""
     trimmed = F.trim(text)
-    return F.coalesce(*[F.try_to_date(trimmed, F.lit(fmt)) for fmt in formats])
+    return F.coalesce(*[F.try_to_date(trimmed, fmt) for fmt in formats])

@@ -38,6 +38,11 @@ class LedgerTables:
         )
 
 
+# Extracts whose layout differs from their table: product dates arrive as text.
+EXTRACT_SPECS = {"product": S.TableSpec("rd", "product", S.PRODUCT_EXTRACT)}
+
+
 def read(spark: SparkSession, source_dir: str, name: str, with_order: bool = False) -> DataFrame:
-    """One extract table with its declared schema."""
-    return read_table(spark, source_dir, name, S.BY_NAME.get(name), with_order=with_order)
+    """One extract table with its declared extract schema."""
+    spec = EXTRACT_SPECS.get(name, S.BY_NAME.get(name))
+    return read_table(spark, source_dir, name, spec, with_order=with_order)
