@@ -37,6 +37,13 @@ class LedgerTables:
             ledger=distinct_rows(read_table(spark, source_dir, "md_ledger_account_s", S.MD_LEDGER_ACCOUNT_S)),
         )
 
+    @classmethod
+    def from_warehouse(cls, wh) -> "LedgerTables":
+        """The detail tables of a loaded warehouse (already deduplicated by the loads)."""
+        return cls(postings=distinct_rows(wh.table(S.FT_POSTING_F)), accounts=wh.table(S.MD_ACCOUNT_D),
+                   balances=wh.table(S.FT_BALANCE_F), rates=wh.table(S.MD_EXCHANGE_RATE_D),
+                   ledger=wh.table(S.MD_LEDGER_ACCOUNT_S))
+
 
 # Extracts whose layout differs from their table: product dates arrive as text.
 EXTRACT_SPECS = {"product": S.TableSpec("rd", "product", S.PRODUCT_EXTRACT)}

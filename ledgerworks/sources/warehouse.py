@@ -69,14 +69,16 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.prefix = prefix
         self.specs = {s.name: s for s in specs}
+        self._ready: set[str] = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str = "warehouse") -> "Warehouse":
-        """A new, empty warehouse in the shared checkpoint folder."""
+        """A new, empty warehouse in the shared checkpoint folder.
+
+        Tables are created on first use.
+        """
         tag = uuid.uuid4().hex[:10]
-        wh = cls(spark, f"{checkpoint_root(spark)}/{label}-{tag}", prefix=f"{label}_{tag}_")
-        wh.create_tables()
-        return wh
+        return cls(spark, f"{checkpoint_root(spark)}/{label}-{tag}", prefix=f"{label}_{tag}_")
 
     # -- names -------------------------------------------------------------
     def database(self, layer: str) -> str:
@@ -90,7 +92,15 @@ class Warehouse:
         return f"{self.root}/{spec.layer}/{spec.name}"
 
     def table(self, spec: TableSpec | str) -> DataFrame:
-        return self.spark.table(self.name(spec))
+        """The stored rows, columns in declared order (the table is created if missing)."""
+        spec = self.ensure(spec)
+        return self.spark.table(self.name(spec)).select(*spec.columns)
+
+    def ensure(self, spec: TableSpec | str) -> TableSpec:
+        spec = self.specs[spec] if isinstance(spec, str) else spec
+        if spec.name not in self._ready:
+            self.create_tables([spec])
+        return spec
 
     # -- creation (create_warehouse_tables) ---------------------------------
     def create_tables(self, specs: Iterable[TableSpec] | None = None) -> list[str]:
@@ -101,10 +111,11 @@ class Warehouse:
         same call.
         """
         created = []
-        for layer in LAYERS:
+        specs = list(specs or self.specs.values())
+        for layer in sorted({s.layer for s in specs}):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` "
                            f"LOCATION '{self.root}/{layer}'")
-        for spec in (specs or self.specs.values()):
+        for spec in specs:
             self.specs.setdefault(spec.name, spec)
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
             part = f" PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
@@ -112,6 +123,7 @@ class Warehouse:
                            f"LOCATION '{self.location(spec)}'")
             if spec.partition_by:
                 self._recover_partitions(spec)
+            self._ready.add(spec.name)
             created.append(self.name(spec))
         return created
 
@@ -125,9 +137,14 @@ class Warehouse:
 
     # -- writes --------------------------------------------------------------
     def _ordered(self, spec: TableSpec, df: DataFrame) -> DataFrame:
-        cols = [f.name for f in spec.schema.fields]
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields]) \
-            if set(cols) <= set(df.columns) else _missing(spec, df)
+        """Columns in stored order (partition columns last), cast to the declared types."""
+        self.ensure(spec)
+        missing = [c for c in spec.columns if c not in df.columns]
+        if missing:
+            raise ValueError(f"{spec.name}: missing columns {missing}")
+        fields = ([f for f in spec.schema.fields if f.name not in spec.partition_by]
+                  + [spec.schema[c] for c in spec.partition_by])
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
 
     def append(self, spec: TableSpec, df: DataFrame) -> None:
         self._ordered(spec, df).write.insertInto(self.name(spec), overwrite=False)
@@ -147,7 +164,7 @@ class Warehouse:
         """
         if not spec.partition_by:
             raise ValueError(f"{spec.name} is not partitioned")
-        rows = self.staged(self._ordered(spec, df))
+        rows = self.staged(self._ordered(spec, df).hint("rebalance", *spec.partition_by))
         present = {tuple(r) for r in rows.select(*spec.partition_by).distinct().collect()}
         with _session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
             if present:
@@ -167,6 +184,9 @@ class Warehouse:
         """Partition values that currently hold rows."""
         return {tuple(r) for r in self.table(spec).select(*spec.partition_by).distinct().collect()}
 
+    def read_back(self, spec: TableSpec | str) -> DataFrame:
+        return self.table(spec)
+
     def full_refresh(self, spec: TableSpec, df: DataFrame) -> DataFrame:
         """Replace all rows, keeping the declared schema; the new state is staged first."""
         rows = self.staged(self._ordered(spec, df))
@@ -208,7 +228,3 @@ class Warehouse:
         done = log.where((F.col("event") == "end") & (F.col("action") == action) & (F.col("table") == table))
         return [tuple(r) for r in done.select("slice_start", "slice_end").distinct().collect()]
 
-
-def _missing(spec: TableSpec, df: DataFrame) -> DataFrame:
-    missing = [c for c in spec.columns if c not in df.columns]
-    raise ValueError(f"{spec.name}: missing columns {missing}")
