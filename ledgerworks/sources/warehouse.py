@@ -94,6 +94,9 @@ class Warehouse:
     def table(self, spec: TableSpec | str) -> DataFrame:
         """The stored rows, columns in declared order (the table is created if missing)."""
         spec = self.ensure(spec)
+        # Writes may come from another session sharing this catalog (a
+        # streaming micro-batch), so drop any cached file listing first.
+        self.spark.catalog.refreshTable(self.name(spec))
         return self.spark.table(self.name(spec)).select(*spec.columns)
 
     def ensure(self, spec: TableSpec | str) -> TableSpec:
