@@ -15,6 +15,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from ledgerworks.functions.codes import is_active
 from ledgerworks.functions.dates import as_date, lit_date
@@ -27,6 +28,7 @@ from ledgerworks.plans.rates import rate_calendar
 TURNOVER_COLUMNS = ["on_date", "account_rk", "credit_amount", "credit_amount_rub", "debet_amount",
                     "debet_amount_rub"]
 BALANCE_COLUMNS = ["on_date", "account_rk", "balance_out", "balance_out_rub"]
+RUNNING = DecimalType(30, 8)
 
 
 def native_turnover(postings: DataFrame, start, end) -> DataFrame:
@@ -120,10 +122,12 @@ def balance_series(seed: DataFrame, turnover: DataFrame, accounts: DataFrame, st
     base_rub = F.when(first_run, F.coalesce("p_rub", F.lit(0))).otherwise(F.lit(0))
     running = (Window.partitionBy("account_rk", "run").orderBy("on_date")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # The running sum is narrowed before the addition so the result keeps
+    # all 8 decimals (an oversized decimal sum would lose scale).
     return rows.select(
         "on_date", "account_rk",
-        money(base + F.sum("d").over(running)).alias("balance_out"),
-        money(base_rub + F.sum("d_rub").over(running)).alias("balance_out_rub"), *keep)
+        money(base + F.sum("d").over(running).cast(RUNNING)).alias("balance_out"),
+        money(base_rub + F.sum("d_rub").over(running).cast(RUNNING)).alias("balance_out_rub"), *keep)
 
 
 def balance_backfill(t: LedgerTables, seed_date, start, end) -> DataFrame:

@@ -42,7 +42,9 @@ seed AS (
 days AS (SELECT CAST(range AS DATE) AS d FROM range(DATE '2018-01-01', DATE '2018-01-01' + INTERVAL 1 DAY, INTERVAL 1 DAY)),
 acc AS (SELECT DISTINCT * FROM md_account_d),
 av AS (
-  SELECT days.d AS on_date, acc.account_rk, arg_max(acc.char_type, acc.data_actual_date) AS char_type
+  SELECT days.d AS on_date, acc.account_rk, arg_max_null(acc.char_type, acc.data_actual_date) AS char_type,
+         arg_max_null(acc.currency_rk, acc.data_actual_date) AS currency_rk,
+         arg_max_null(acc.account_number, acc.data_actual_date) AS account_number
   FROM days JOIN acc ON acc.data_actual_date <= days.d AND days.d <= acc.data_actual_end_date
   GROUP BY days.d, acc.account_rk),
 mv AS (
@@ -67,4 +69,4 @@ b AS (
       + (SELECT SUM(y.dm_rub) FROM runs y WHERE y.account_rk = x.account_rk AND y.on_date BETWEEN x.run_start AND x.on_date)
       AS DECIMAL(23,8)) AS balance_out_rub
   FROM runs x LEFT JOIN seed sd ON sd.account_rk = x.account_rk)
-SELECT * FROM b
+SELECT on_date, account_rk, balance_out, balance_out_rub FROM b
