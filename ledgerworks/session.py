@@ -56,3 +56,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the checkpoint root, unique to this call."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df, folder: str | None = None):
+    """Write ``df`` once as Parquet to a new folder in the shared checkpoint root and read it back.
+
+    Cuts the lineage (so a later write may replace a table the rows were
+    read from, and lost executors need not recompute anything before it) at
+    the cost of one columnar write, which is far cheaper than an RDD
+    checkpoint of the same rows.
+    """
+    spark = df.sparkSession
+    path = folder or scratch_path(spark, "staged")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ledgerworks.operators.merge import upsert_frame
 from ledgerworks.schemas import ALL_TABLES, LOG_TABLE, TableSpec
-from ledgerworks.session import checkpoint_root
+from ledgerworks.session import checkpoint_root, checkpointed
 
 LAYERS = ("ds", "dm", "logs", "rd")
 
@@ -153,9 +153,13 @@ class Warehouse:
         self._ordered(spec, df).write.insertInto(self.name(spec), overwrite=False)
 
     def staged(self, df: DataFrame) -> DataFrame:
-        """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
-        checkpoint_root(self.spark)
-        return df.checkpoint(eager=True)
+        """Materialise ``df`` under the warehouse's staging folder and cut its lineage.
+
+        A new state is always written here before it replaces a table, so a
+        failure while computing it leaves the table untouched, and the write
+        never reads the table it replaces.
+        """
+        return checkpointed(df, f"{self.root}/_staging/{uuid.uuid4().hex}")
 
     def replace_slices(self, spec: TableSpec, df: DataFrame, slices: Iterable[tuple] | None = None) -> DataFrame:
         """Replace whole partitions of ``spec`` by the rows of ``df``.
