@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 from ledgerworks.schemas import MONEY
 
 
-def posting_legs(postings: DataFrame, with_side: bool = False) -> DataFrame:
+def posting_legs(postings: DataFrame, with_side: bool = False, amounts: bool = True) -> DataFrame:
     """Unpivot each posting into its credit leg and its debit leg.
 
     Output: ``oper_date, account_rk, credit_amount, debet_amount`` (the other
     side's amount is NULL) and optionally ``side``. One scan, no self-join:
     a posting from an account to itself gives two legs of that account.
+    With ``amounts=False`` only ``oper_date, account_rk`` are produced, so
+    the scan reads no amount columns (pruning does not reach inside the
+    unpivoted structs).
     """
+    if not amounts:
+        return postings.select("oper_date", F.explode(F.array("credit_account_rk", "debet_account_rk"))
+                               .alias("account_rk"))
     none = F.lit(None).cast(MONEY)
     credit = [F.col("credit_account_rk").alias("account_rk"), F.col("credit_amount").alias("credit_amount"),
               none.alias("debet_amount")]

@@ -66,8 +66,7 @@ def turnover_by_correspondence(spark: SparkSession, source_dir: str, start=QUART
 def dormant_accounts(spark: SparkSession, source_dir: str, start=QUARTER_START, end=QUARTER_END) -> DataFrame:
     """Accounts open at the end of a range with no posting leg inside it, with their last earlier leg."""
     postings = read(spark, source_dir, "ft_posting_f")
-    legs = posting_legs(postings.select("oper_date", "credit_account_rk", "debet_account_rk",
-                                        "credit_amount", "debet_amount"))
+    legs = posting_legs(postings, amounts=False)
     activity = legs.groupBy("account_rk").agg(
         F.max(F.when(F.col("oper_date").between(lit_date(start), lit_date(end)), F.lit(1))).alias("active"),
         F.max(F.when(F.col("oper_date") < lit_date(start), F.col("oper_date"))).alias("last_posting_date"))
@@ -110,7 +109,7 @@ def approx_active_accounts_per_day(spark: SparkSession, source_dir: str, rsd: fl
     days whose estimate is below ``exact_below`` are recounted exactly, so
     small days carry no sketch error.
     """
-    legs = posting_legs(read(spark, source_dir, "ft_posting_f")).select("oper_date", "account_rk")
+    legs = posting_legs(read(spark, source_dir, "ft_posting_f"), amounts=False)
     est = legs.groupBy("oper_date").agg(F.approx_count_distinct("account_rk", rsd).alias("est"))
     small = est.where(F.col("est") < exact_below).select("oper_date")
     exact = (legs.join(small, "oper_date", "left_semi").groupBy("oper_date")
@@ -135,7 +134,7 @@ def approx_heavy_accounts(spark: SparkSession, source_dir: str, min_share: float
     """Accounts taking part in at least ``min_share`` of all posting legs, with their share."""
     postings = read(spark, source_dir, "ft_posting_f")
     total_legs = 2 * postings.count()
-    legs = posting_legs(postings).groupBy("account_rk").agg(F.count(F.lit(1)).alias("legs"))
+    legs = posting_legs(postings, amounts=False).groupBy("account_rk").agg(F.count(F.lit(1)).alias("legs"))
     share = F.col("legs") / F.lit(max(total_legs, 1))
     return legs.select("account_rk", share.cast("double").alias("share_est")).where(F.col("share_est") >= min_share)
 
