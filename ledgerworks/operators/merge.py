@@ -30,3 +30,22 @@ def new_rows(target: DataFrame, batch: DataFrame) -> DataFrame:
     b = batch.select(*cols).dropDuplicates()
     t = target.select(*cols).dropDuplicates()
     return b.join(t, null_safe_equal(b, t, cols), "left_anti")
+
+
+def update_from(target: DataFrame, source: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """Set ``columns`` of every target row from the source row with the same key.
+
+    Like a correlated scalar subquery in an UPDATE: a key missing from the
+    source sets NULL, and a key the source holds twice fails the job. One
+    shuffle join on the key; the duplicate check rides on the same plan.
+    """
+    from pyspark.sql import functions as F
+
+    counted = source.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.first(c).alias(f"_new_{c}") for c in columns])
+    joined = target.join(counted, keys, "left")
+    several = F.coalesce(F.col("_n"), F.lit(0)) > 1
+    out = [F.when(several, F.raise_error(F.lit("update source holds a key more than once")))
+            .otherwise(F.col(f"_new_{c}")).cast(target.schema[c].dataType).alias(c)
+           if c in columns else F.col(c) for c in target.columns]
+    return joined.select(*out)

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerworks import schemas as S
+from ledgerworks.functions.codes import normalize_code
 from ledgerworks.operators.dedup import distinct_rows, first_per_key
+from ledgerworks.plans.deals import parse_products
 from ledgerworks.plans.inputs import read
 from ledgerworks.plans.quality import constraint_violations
 from ledgerworks.sources.extracts import read_csv
@@ -29,29 +31,41 @@ class ConstraintError(ValueError):
 
 @dataclass(frozen=True)
 class LoadPolicy:
-    """How one extract reaches its table: dedup rule and write policy."""
+    """How one extract reaches its table: file layout, dedup rule and write policy."""
 
     spec: S.TableSpec
     first_per_key: bool = False
     append: bool = False
+    replace: bool = False
     sep: str = ";"
     encoding: str = "UTF-8"
+    code_columns: tuple[str, ...] = ()
 
 
-# Write policy of every detail extract: postings are appended, rates keep
-# the first row per key, everything else is deduplicated and upserted.
+# Write policy of every extract: postings and deals are appended, rates keep
+# the first row per key, products replace their table, everything else is
+# deduplicated and upserted by key. Currency codes may arrive as '643.0'.
 POLICIES = {
     "ft_posting_f": LoadPolicy(S.FT_POSTING_F, append=True),
     "md_account_d": LoadPolicy(S.MD_ACCOUNT_D),
     "ft_balance_f": LoadPolicy(S.FT_BALANCE_F),
-    "md_currency_d": LoadPolicy(S.MD_CURRENCY_D, encoding="ISO-8859-1"),
+    "md_currency_d": LoadPolicy(S.MD_CURRENCY_D, encoding="ISO-8859-1", code_columns=("currency_code",)),
     "md_exchange_rate_d": LoadPolicy(S.MD_EXCHANGE_RATE_D, first_per_key=True),
     "md_ledger_account_s": LoadPolicy(S.MD_LEDGER_ACCOUNT_S),
+    "deal_info": LoadPolicy(S.DEAL_INFO, append=True, sep=",", encoding="latin-1"),
+    "product": LoadPolicy(S.PRODUCT, replace=True, sep=",", encoding="cp1251"),
 }
 
+# File stems that name another table.
+FILE_TABLES = {"product_info": "product"}
+
 
 def prepare(extract: DataFrame, policy: LoadPolicy) -> DataFrame:
-    """Deduplicate an extract the way its table is loaded."""
+    """Normalise codes and deduplicate an extract the way its table is loaded."""
+    for c in policy.code_columns:
+        extract = extract.withColumn(c, normalize_code(F.col(c)))
+    if policy.spec.name == "product":
+        return parse_products(extract)
     if policy.first_per_key:
         return first_per_key(extract, list(policy.spec.key))
     return distinct_rows(extract)
@@ -84,6 +98,8 @@ def load_batches(wh: Warehouse, extracts: dict[str, DataFrame]) -> DataFrame:
             policy = POLICIES[name]
             if policy.append:
                 wh.append(policy.spec, batch)
+            elif policy.replace:
+                wh.full_refresh(policy.spec, batch)
             else:
                 wh.upsert(policy.spec, batch)
     schema = "table_name string, rows_read bigint, rows_written bigint"
@@ -93,10 +109,40 @@ def load_batches(wh: Warehouse, extracts: dict[str, DataFrame]) -> DataFrame:
 def read_csv_extract(spark: SparkSession, path: str, name: str) -> DataFrame:
     """An extract file in the layout its loader expects (header in any case)."""
     policy = POLICIES[name]
-    return read_csv(spark, path, policy.spec.schema, sep=policy.sep, encoding=policy.encoding,
+    schema = S.PRODUCT_EXTRACT if policy.spec.name == "product" else policy.spec.schema
+    return read_csv(spark, path, schema, sep=policy.sep, encoding=policy.encoding,
                     with_order=policy.first_per_key)
 
 
+def extract_files(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Table name -> file of every ``<table>.csv`` in ``folder`` with a known policy.
+
+    The folder is listed by Spark's file source (the binary-file reader
+    prunes the unread content column), so it works on any cluster file
+    system.
+    """
+    listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
+               .load(folder).select("path").collect())
+    found = {}
+    for row in listing:
+        stem = row.path.rsplit("/", 1)[-1][: -len(".csv")].lower()
+        name = FILE_TABLES.get(stem, stem)
+        if name in POLICIES:
+            found[name] = row.path
+    return found
+
+
+def load_directory(wh: Warehouse, folder: str) -> DataFrame:
+    """Load every extract file of a folder into its table, in one checked, logged run.
+
+    Each file goes to the table named by its stem, with that table's
+    delimiter, encoding, dedup rule and write policy. Returns rows read and
+    written per table.
+    """
+    files = extract_files(wh.spark, folder)
+    return load_batches(wh, {name: read_csv_extract(wh.spark, path, name) for name, path in sorted(files.items())})
+
+
 def _extract(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return read(spark, source_dir, name, with_order=POLICIES[name].first_per_key)
 

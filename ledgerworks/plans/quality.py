@@ -43,6 +43,9 @@ def constraint_violations(df: DataFrame, spec: S.TableSpec) -> DataFrame:
                .select(F.lit("key").alias("rule"), F.lit(None).cast("string").alias("column_name"),
                        "violating_rows"))
         parts.append(dup)
+    if not parts:
+        return df.sparkSession.createDataFrame(
+            [], "table_name string, rule string, column_name string, violating_rows bigint")
     out = reduce(DataFrame.unionByName, parts)
     return (out.where(F.col("violating_rows") > 0)
             .select(F.lit(spec.name).alias("table_name"), "rule", "column_name",

@@ -19,6 +19,11 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def lowercase_columns(df: DataFrame) -> DataFrame:
+    """Column names trimmed and lower-cased, as extract headers arrive in any case."""
+    return df.toDF(*[c.strip().lower() for c in df.columns])
+
+
 def conform(df: DataFrame, schema: T.StructType, strict: bool = True) -> DataFrame:
     """Bind columns by lower-cased name and cast to the declared types.
 
@@ -88,7 +93,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ";
     df = reader.csv(path)
     if cyrillic:
         df = df.select(*[decode_cp1251(F.col(c)).alias(c) for c in df.columns])
-    df = df.toDF(*[c.strip().lower() for c in df.columns])
+    df = lowercase_columns(df)
     df = df.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) for c in df.columns])
     if with_order:
         df = df.select("*", F.col("_metadata.file_path").alias("_file"),

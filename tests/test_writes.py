@@ -143,3 +143,43 @@ def test_export_then_import_round_trip(spark, small_dir):
     assert canonical(marts.wh.table(S.DM_F101_ROUND_F_V2).collect()) == report
     exchange.import_report(marts.wh, path)
     assert marts.wh.table(S.DM_F101_ROUND_F_V2).count() == 2 * len(report)
+
+
+def test_load_directory_routes_files_by_name(spark, tmp_path):
+    # Small extract files in their delivery layouts, made up for the test.
+    (tmp_path / "ft_posting_f.csv").write_text(
+        "OPER_DATE;Credit_Account_RK;DEBET_ACCOUNT_RK;CREDIT_AMOUNT;DEBET_AMOUNT\n"
+        "2018-01-09;2;1;1.0;60\n2018-01-09;2;1;1.00;60.0\n2018-01-10;1;1;;5\n")
+    (tmp_path / "md_currency_d.csv").write_bytes(
+        "CURRENCY_RK;DATA_ACTUAL_DATE;DATA_ACTUAL_END_DATE;CURRENCY_CODE;CODE_ISO_CHAR\n"
+        "30;2018-01-01;;643.0;RUB\n47;2018-01-01;;036;AUD\n".encode("latin-1"))
+    (tmp_path / "deal_info.csv").write_bytes(
+        ("deal_rk,deal_num,deal_name,deal_sum,client_rk,agreement_rk,deal_start_date,department_rk,product_rk,"
+         "deal_type_cd,effective_from_date,effective_to_date\n"
+         "1, LN-1,Crédit à la consommation,100.5,7,8,2019-05-01,101,5,cons,2019-01-01,2999-12-31\n"
+         "1, LN-1,Crédit à la consommation,100.5,7,8,2019-05-01,101,5,cons,2019-01-01,2999-12-31\n").encode("latin-1"))
+    (tmp_path / "product_info.csv").write_bytes(
+        "product_rk,product_name,effective_from_date,effective_to_date\n5,Потребительский,01.01.2019,\n"
+        .encode("cp1251"))
+    (tmp_path / "notes.txt").write_text("not an extract")
+    wh = Warehouse.scratch(spark, "t")
+    summary = {r.table_name: (r.rows_read, r.rows_written) for r in ingest.load_directory(wh, str(tmp_path)).collect()}
+    assert summary == {"ft_posting_f": (3, 2), "md_currency_d": (2, 2), "deal_info": (2, 1), "product": (1, 1)}
+    codes = sorted(r.currency_code for r in wh.table(S.MD_CURRENCY_D).collect())
+    assert codes == ["036", "643"]
+    assert [r.deal_name for r in wh.table(S.DEAL_INFO).collect()] == ["Crédit à la consommation"]
+    assert [(r.product_name, r.effective_from_date) for r in wh.table(S.PRODUCT).collect()] == [
+        ("Потребительский", D(2019, 1, 1))]
+
+
+def test_update_from_sets_null_when_missing_and_fails_on_repeats(spark):
+    from ledgerworks.operators.merge import update_from
+    target = spark.createDataFrame([(1, D(2018, 1, 1), Decimal("1")), (2, D(2018, 1, 1), Decimal("2"))],
+                                   "account_rk bigint, effective_date date, account_in_sum decimal(23,8)")
+    source = spark.createDataFrame([(1, D(2018, 1, 1), Decimal("9"))],
+                                   "account_rk bigint, effective_date date, account_in_sum decimal(23,8)")
+    got = sorted(tuple(r) for r in update_from(target, source, ["account_rk", "effective_date"],
+                                               ["account_in_sum"]).collect())
+    assert got == [(1, D(2018, 1, 1), Decimal("9.00000000")), (2, D(2018, 1, 1), None)]
+    with pytest.raises(Exception, match="more than once"):
+        update_from(target, source.unionByName(source), ["account_rk", "effective_date"], ["account_in_sum"]).collect()
