@@ -150,3 +150,18 @@ def posting_audit_sample(spark: SparkSession, source_dir: str, fraction: float =
     bits = 2 ** 53
     u = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in p.columns]), F.lit(bits)) / F.lit(float(bits))
     return p.where(u < F.lit(fraction))
+
+
+def account_turnover_month(spark: SparkSession, source_dir: str, start=QUARTER_START, end=QUARTER_END) -> DataFrame:
+    """Monthly turnover per account, in account currency and in roubles, from the daily turnover.
+
+    The rouble figures are sums of the daily converted amounts, so each day
+    keeps the rate in force that day. ``days`` counts days with a posting leg.
+    """
+    t = LedgerTables.read(spark, source_dir)
+    daily = ledger.account_turnover(t, start, end)
+    return daily.groupBy(F.trunc("on_date", "month").alias("month_start"), "account_rk").agg(
+        money(F.sum("debet_amount")).alias("debet_amount"), money(F.sum("debet_amount_rub")).alias("debet_amount_rub"),
+        money(F.sum("credit_amount")).alias("credit_amount"),
+        money(F.sum("credit_amount_rub")).alias("credit_amount_rub"),
+        F.count(F.lit(1)).cast("int").alias("days"))
