@@ -96,8 +96,7 @@ def quarter_marts(spark: SparkSession, source_dir: str, report_dates=QUARTER_REP
     marts.fill_opening_balances(seed_date)
     marts.fill_turnover(first, last)
     marts.fill_balances(first, last)
-    for d in report_dates:
-        marts.fill_form_101(d)
+    marts.fill_form_101(*report_dates)
     return marts
 
 

@@ -73,12 +73,14 @@ class LedgerMarts:
             rows = ledger.balance_series(prev, turnover, self.t.accounts, start, end)
             self.wh.replace_slices(self.BALANCE, rows, [(d,) for d in days_between(start, end)])
 
-    def fill_form_101(self, report_date) -> None:
-        """One report period, replacing any earlier run of the same period."""
-        frm, to = report_period(report_date)
-        with self.wh.logged_run("insert", self.REPORT.name, "form 101", frm, to):
-            rows = reports.form_101(self.t.ledger, self.t.accounts, self.balances(), self.turnover(), report_date)
-            self.wh.replace_slices(self.REPORT, rows, [(frm, to)])
+    def fill_form_101(self, *report_dates) -> None:
+        """Report periods, each replacing any earlier run of the same period, in one write."""
+        periods = [report_period(d) for d in report_dates]
+        first, last = min(p[0] for p in periods), max(p[1] for p in periods)
+        with self.wh.logged_run("insert", self.REPORT.name, "form 101", first, last):
+            rows = reports.form_101_periods(self.t.ledger, self.t.accounts, self.balances(), self.turnover(),
+                                            report_dates)
+            self.wh.replace_slices(self.REPORT, rows, periods)
 
     # -- month close -----------------------------------------------------------
     def _done_days(self, action_text: str, table: str) -> set[dt.date]:
