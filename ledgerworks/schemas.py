@@ -89,7 +89,6 @@ MD_EXCHANGE_RATE_D = TableSpec(
             "reduced_cource decimal(14,8), code_iso_num string"),
     key=("data_actual_date", "currency_rk"),
     not_null=("data_actual_date", "currency_rk"),
-    lengths={"code_iso_num": 3},
 )
 
 MD_LEDGER_ACCOUNT_S = TableSpec(
