@@ -43,10 +43,16 @@ class TableSpec:
     not_null: tuple[str, ...] = ()
     lengths: dict[str, int] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
+    # (bucket column, source column, number of buckets): a partition column
+    # derived as a hash bucket of the source, so rewrites can be limited to
+    # the buckets of the rows that changed.
+    bucket: tuple[str, str, int] | None = None
 
     @property
     def columns(self) -> list[str]:
-        return [f.name for f in self.schema.fields]
+        """Columns users see (a derived bucket column is storage detail)."""
+        hidden = {self.bucket[0]} if self.bucket else set()
+        return [f.name for f in self.schema.fields if f.name not in hidden]
 
 
 FT_POSTING_F = TableSpec(

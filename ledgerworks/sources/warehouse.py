@@ -33,6 +33,22 @@ from ledgerworks.session import checkpoint_root, checkpointed
 LAYERS = ("ds", "dm", "logs", "rd")
 
 
+def bucket_of(col, buckets: int):
+    """Hash bucket of a key, stable across runs and engines' partitioning."""
+    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
+
+
+def _typed(spec: TableSpec, column: str, text: str):
+    data_type = spec.schema[column].dataType.simpleString()
+    if text == "__HIVE_DEFAULT_PARTITION__":
+        return None
+    if data_type == "date":
+        return dt.date.fromisoformat(text)
+    if data_type in ("int", "bigint"):
+        return int(text)
+    return text
+
+
 def _sql_literal(value) -> str:
     if value is None:
         return "NULL"
@@ -99,6 +115,12 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.name(spec))
         return self.spark.table(self.name(spec)).select(*spec.columns)
 
+    def stored(self, spec: TableSpec | str) -> DataFrame:
+        """The stored rows with every stored column, derived bucket columns included."""
+        spec = self.ensure(spec)
+        self.spark.catalog.refreshTable(self.name(spec))
+        return self.spark.table(self.name(spec))
+
     def ensure(self, spec: TableSpec | str) -> TableSpec:
         spec = self.specs[spec] if isinstance(spec, str) else spec
         if spec.name not in self._ready:
@@ -145,6 +167,8 @@ class Warehouse:
         missing = [c for c in spec.columns if c not in df.columns]
         if missing:
             raise ValueError(f"{spec.name}: missing columns {missing}")
+        if spec.bucket and spec.bucket[0] not in df.columns:
+            df = df.withColumn(spec.bucket[0], bucket_of(F.col(spec.bucket[1]), spec.bucket[2]))
         fields = ([f for f in spec.schema.fields if f.name not in spec.partition_by]
                   + [spec.schema[c] for c in spec.partition_by])
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
@@ -164,32 +188,52 @@ class Warehouse:
     def replace_slices(self, spec: TableSpec, df: DataFrame, slices: Iterable[tuple] | None = None) -> DataFrame:
         """Replace whole partitions of ``spec`` by the rows of ``df``.
 
-        ``slices`` lists the partition values the run is responsible for (as
-        tuples in ``spec.partition_by`` order); those that get no rows are
-        cleared, so a rerun never leaves stale or doubled rows. Returns the
-        staged rows.
+        ``slices`` lists the partition values the run is responsible for, as
+        tuples in ``spec.partition_by`` order or prefixes of them (a day of a
+        table partitioned by day and bucket). Every stored partition under a
+        requested slice that gets no new rows is cleared, so a rerun never
+        leaves stale or doubled rows. Partitions are written with dynamic
+        overwrite: a failed write leaves the previous ones in place. Returns
+        the staged rows.
         """
         if not spec.partition_by:
             raise ValueError(f"{spec.name} is not partitioned")
         rows = self.staged(self._ordered(spec, df).hint("rebalance", *spec.partition_by))
         present = {tuple(r) for r in rows.select(*spec.partition_by).distinct().collect()}
+        requested = set(slices or ())
         with _session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
             if present:
                 rows.write.insertInto(self.name(spec), overwrite=True)
-            for values in sorted(set(slices or ()) - present):
-                self._clear_slice(spec, values)
+        stale = set()
+        if requested:
+            for part in self.partitions(spec):
+                if part not in present and any(part[:len(r)] == r for r in requested):
+                    stale.add(part)
+            full = len(spec.partition_by)
+            stale |= {r for r in requested if len(r) == full and r not in present}
+        for values in sorted(stale):
+            self._clear_slice(spec, values)
         return rows
 
+    def partitions(self, spec: TableSpec) -> list[tuple]:
+        """Stored partitions of a table from the catalog, as typed value tuples."""
+        out = []
+        for (text,) in self.spark.sql(f"SHOW PARTITIONS {self.name(spec)}").collect():
+            values = dict(item.split("=", 1) for item in text.split("/"))
+            out.append(tuple(_typed(spec, c, values[c]) for c in spec.partition_by))
+        return out
+
     def _clear_slice(self, spec: TableSpec, values: tuple) -> None:
         part = ", ".join(f"{c}={_sql_literal(v)}" for c, v in zip(spec.partition_by, values))
         data = [f for f in spec.schema.fields if f.name not in spec.partition_by]
         nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data)
-        self.spark.sql(f"INSERT OVERWRITE TABLE {self.name(spec)} PARTITION ({part}) "
-                       f"SELECT {nulls} FROM (SELECT 1) WHERE false")
+        with _session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "static"):
+            self.spark.sql(f"INSERT OVERWRITE TABLE {self.name(spec)} PARTITION ({part}) "
+                           f"SELECT {nulls} FROM (SELECT 1) WHERE false")
 
-    def slices(self, spec: TableSpec) -> set[tuple]:
-        """Partition values that currently hold rows."""
-        return {tuple(r) for r in self.table(spec).select(*spec.partition_by).distinct().collect()}
+    def slices(self, spec: TableSpec, depth: int = 1) -> set[tuple]:
+        """Stored partition values, cut to their first ``depth`` columns."""
+        return {p[:depth] for p in self.partitions(spec)}
 
     def read_back(self, spec: TableSpec | str) -> DataFrame:
         return self.table(spec)

@@ -16,7 +16,7 @@ from ledgerworks.plans import ledger
 from ledgerworks.plans.balances import corrected_opening
 from ledgerworks.plans.inputs import LedgerTables
 from ledgerworks.plans.month_close import LedgerMarts, days_between
-from ledgerworks.sources.warehouse import Warehouse
+from ledgerworks.sources.warehouse import Warehouse, bucket_of
 
 QUARTER_START = dt.date(2018, 1, 1)
 QUARTER_END = dt.date(2018, 3, 31)
@@ -31,6 +31,37 @@ BALANCE_ROWS = S.TableSpec(
     "rd", "stream_account_balance",
     T.StructType(S.ACCOUNT_BALANCE.schema.fields + [T.StructField("bucket", T.IntegerType())]),
     partition_by=("bucket",))
+# The streamed balance mart is partitioned by day and account bucket, so a
+# late posting rewrites only the buckets of the accounts it touches. The
+# bucket count follows the number of accounts (about this many per bucket),
+# so small warehouses keep one file set per day.
+ACCOUNTS_PER_BUCKET = 250_000
+MAX_BALANCE_BUCKETS = 64
+
+
+def bucketed_balance_spec(buckets: int) -> S.TableSpec:
+    return S.TableSpec(
+        "dm", "dm_account_balance_f",
+        T.StructType(list(S.DM_ACCOUNT_BALANCE_F.schema.fields)
+                     + [T.StructField("account_bucket", T.IntegerType())]),
+        partition_by=("on_date", "account_bucket"),
+        bucket=("account_bucket", "account_rk", buckets))
+
+
+def balance_buckets(accounts: DataFrame) -> int:
+    """Bucket count for a balance mart over these account versions."""
+    n = accounts.select("account_rk").distinct().count()
+    return max(1, min(MAX_BALANCE_BUCKETS, -(-n // ACCOUNTS_PER_BUCKET)))
+
+
+class StreamingMarts(LedgerMarts):
+    """Ledger marts kept current by streams: balances stored by day and account bucket."""
+
+    def __init__(self, wh: Warehouse, tables: LedgerTables, buckets: int | None = None):
+        super().__init__(wh, tables)
+        self.BALANCE = bucketed_balance_spec(buckets or balance_buckets(tables.accounts))
+
+
 BALANCE_BREAKS = S.TableSpec(
     "dm", "balance_breaks",
     T.StructType([T.StructField("account_rk", T.LongType()), T.StructField("effective_date", T.DateType()),
@@ -68,7 +99,7 @@ def _stream_dir(wh: Warehouse, name: str) -> str:
 
 
 def _bucket(col: str = "account_rk"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
+    return bucket_of(F.col(col), BUCKETS)
 
 
 # -- postings and deals -------------------------------------------------------------
@@ -192,17 +223,30 @@ def stream_turnover_into(marts: LedgerMarts, source: str, start=QUARTER_START, e
 
 
 def recarry_accounts(marts: LedgerMarts, accounts: DataFrame, start, end) -> None:
-    """Recompute balances of ``accounts`` over [start, end]; other accounts' rows are kept."""
+    """Recompute balances of ``accounts`` over [start, end]; other accounts' rows are kept.
+
+    With a bucketed balance mart only the (day, bucket) partitions of the
+    touched accounts are read and rewritten.
+    """
     lo = start if isinstance(start, dt.date) else dt.date.fromisoformat(str(start))
+    spec = marts.BALANCE
+    days = days_between(lo, end)
     prev = (marts.balances().where(F.col("on_date") == lit_date(lo - dt.timedelta(days=1)))
             .join(accounts, "account_rk", "left_semi"))
     turnover = (marts.turnover().where(F.col("on_date").between(lit_date(lo), lit_date(end)))
                 .join(accounts, "account_rk", "left_semi"))
     versions = marts.t.accounts.join(accounts, "account_rk", "left_semi")
     changed = ledger.balance_series(prev, turnover, versions, lo, end)
-    kept = (marts.balances().where(F.col("on_date").between(lit_date(lo), lit_date(end)))
-            .join(accounts, "account_rk", "left_anti"))
-    marts.wh.replace_slices(marts.BALANCE, kept.unionByName(changed), [(d,) for d in days_between(lo, end)])
+    stored = marts.wh.stored(spec).where(F.col("on_date").between(lit_date(lo), lit_date(end)))
+    if spec.bucket:
+        column, _, count = spec.bucket
+        buckets = sorted(r[0] for r in accounts.select(bucket_of(F.col("account_rk"), count)).distinct().collect())
+        stored = stored.where(F.col(column).isin(*buckets))
+        slices = [(d, b) for d in days for b in buckets]
+    else:
+        slices = [(d,) for d in days]
+    kept = stored.select(*ledger.BALANCE_COLUMNS).join(accounts, "account_rk", "left_anti")
+    marts.wh.replace_slices(spec, kept.unionByName(changed), slices)
 
 
 def stream_account_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -224,7 +268,7 @@ def start_balances(marts: LedgerMarts, seed_date=SEED_DATE, start=QUARTER_START,
 
 def stream_account_balances(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream postings into the turnover and balance marts; late postings re-carry later days."""
-    marts = LedgerMarts(Warehouse.scratch(spark, "stream"), LedgerTables.read(spark, source_dir))
+    marts = StreamingMarts(Warehouse.scratch(spark, "stream"), LedgerTables.read(spark, source_dir))
     start_balances(marts)
     stream_turnover_into(marts, stream_path(source_dir, "ft_posting_f"), with_balances=True)
     return marts.balances()

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from ledgerworks.plans import ledger
 from ledgerworks.plans.inputs import LedgerTables, read
-from ledgerworks.plans.month_close import LedgerMarts
 from ledgerworks.sources.warehouse import Warehouse
 from ledgerworks.streaming import jobs
 from tests.conftest import canonical
@@ -67,7 +66,7 @@ def test_streams_end_in_the_batch_result(spark, small_dir, tmp_path):
 
 def test_turnover_and_balance_streams_with_late_rows(spark, small_dir, tmp_path):
     t = LedgerTables.read(spark, small_dir)
-    marts = LedgerMarts(Warehouse.scratch(spark, "t"), t)
+    marts = jobs.StreamingMarts(Warehouse.scratch(spark, "t"), t, buckets=3)
     jobs.start_balances(marts)
     run_stream_twice(spark, small_dir, tmp_path, "ft_posting_f",
                      lambda path: jobs.stream_turnover_into(marts, path, with_balances=True))
