@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from ledgerworks.functions.dates import as_date, lit_date, report_period
 from ledgerworks.functions.money import round2
-from ledgerworks.functions.codes import is_active
 from ledgerworks.plans import ledger, reports
 from ledgerworks.plans.inputs import LedgerTables
 from ledgerworks.plans.month_close import LedgerMarts

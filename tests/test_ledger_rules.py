@@ -37,12 +37,10 @@ def example_tables(spark) -> LedgerTables:
         (D(2018, 1, 9), 2, 1, Decimal(1), Decimal(60)),
         (D(2018, 1, 9), 2, 1, Decimal(2), Decimal(120)),
         (D(2018, 1, 10), 1, 3, Decimal(30), Decimal(30))])
-    ledger_rows = [(None,) * 28]
     ledger_df = spark.createDataFrame(
         [tuple({"chapter": A, "ledger_account": la, "start_date": D(2014, 1, 1)}.get(f.name)
                for f in S.MD_LEDGER_ACCOUNT_S.schema.fields) for la in (30102, 40702, 99999)],
         S.MD_LEDGER_ACCOUNT_S.schema)
-    del ledger_rows
     return LedgerTables(postings=postings, accounts=accounts, balances=balances, rates=rates, ledger=ledger_df)
 
 

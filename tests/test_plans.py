@@ -27,8 +27,8 @@ def ledger_plans(spark, source_dir):
         "orphans": quality.orphan_postings(spark, source_dir),
         "overlaps": quality.overlapping_rate_versions(spark, source_dir),
         "correspondence": analytics.turnover_by_correspondence(spark, source_dir),
-        "loan_holidays": deals.loan_holiday_mart(t.postings.sparkSession.read.parquet(
-            f"{source_dir}/deal_info.parquet"), spark.read.parquet(f"{source_dir}/loan_holiday.parquet"),
+        "loan_holidays": deals.loan_holiday_mart(
+            spark.read.parquet(f"{source_dir}/deal_info.parquet"), spark.read.parquet(f"{source_dir}/loan_holiday.parquet"),
             deals.parse_products(spark.read.parquet(f"{source_dir}/product.parquet"))),
         "inspect": balances.inspect_opening_breaks(spark, source_dir),
     }
@@ -49,10 +49,9 @@ def test_date_filter_reaches_the_posting_scan(spark, small_dir):
 
 
 def test_scan_reads_only_needed_columns(spark, small_dir):
-    df = quality.duplicate_postings(spark, small_dir).select("oper_date")
     text = plan_text(analytics.approx_active_accounts_per_day(spark, small_dir))
     assert "ReadSchema: struct<oper_date:date,credit_account_rk:bigint,debet_account_rk:bigint>" in text
-    assert df is not None
+    assert "credit_amount" not in text
 
 
 @pytest.mark.parametrize("partitions", ["3", "17"])

@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerworks import schemas as S
 from ledgerworks.plans import deals, ingest
-from ledgerworks.plans.inputs import LedgerTables
 from ledgerworks.plans.ledger_jobs import open_marts
-from ledgerworks.plans.month_close import LedgerMarts
 from ledgerworks.sources.warehouse import Warehouse
 from tests.conftest import canonical
 
