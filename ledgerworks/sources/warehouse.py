@@ -19,6 +19,7 @@ Each job run appends a start and an end event to ``logs.log_table``.
 from __future__ import annotations
 
 import contextlib
+import functools
 import datetime as dt
 import uuid
 from collections.abc import Iterable, Iterator
@@ -49,6 +50,15 @@ def _typed(spec: TableSpec, column: str, text: str):
     return text
 
 
+def _partition_filter(spec: TableSpec, values: list[tuple]):
+    """Rows in any of the given partitions (a disjunction the scan prunes on)."""
+    conds = []
+    for tup in values:
+        parts = [F.col(c).isNull() if v is None else (F.col(c) == F.lit(v)) for c, v in zip(spec.partition_by, tup)]
+        conds.append(functools.reduce(lambda a, b: a & b, parts))
+    return functools.reduce(lambda a, b: a | b, conds)
+
+
 def _sql_literal(value) -> str:
     if value is None:
         return "NULL"
@@ -246,8 +256,21 @@ class Warehouse:
         return rows
 
     def upsert(self, spec: TableSpec, batch: DataFrame) -> DataFrame:
-        """Insert batch rows; a batch row replaces every column of the stored row with its key."""
-        new_state = upsert_frame(self.table(spec), self._ordered(spec, batch), list(spec.key))
+        """Insert batch rows; a batch row replaces every column of the stored row with its key.
+
+        When the table is partitioned by part of its key, only the partitions
+        the batch touches are read and rewritten (a daily snapshot rewrites
+        one day); otherwise the whole new state replaces the table.
+        """
+        keys = list(spec.key)
+        if spec.partition_by and set(spec.partition_by) <= set(keys):
+            rows = self.staged(self._ordered(spec, batch)).select(*spec.columns)
+            touched = [tuple(r) for r in rows.select(*spec.partition_by).distinct().collect()]
+            if not touched:
+                return rows
+            stored = self.table(spec).where(_partition_filter(spec, touched))
+            return self.replace_slices(spec, upsert_frame(stored, rows, keys), touched)
+        new_state = upsert_frame(self.table(spec), self._ordered(spec, batch).select(*spec.columns), keys)
         return self.full_refresh(spec, new_state)
 
     # -- run log ---------------------------------------------------------------

@@ -181,3 +181,17 @@ def test_update_from_sets_null_when_missing_and_fails_on_repeats(spark):
     assert got == [(1, D(2018, 1, 1), Decimal("9.00000000")), (2, D(2018, 1, 1), None)]
     with pytest.raises(Exception, match="more than once"):
         update_from(target, source.unionByName(source), ["account_rk", "effective_date"], ["account_in_sum"]).collect()
+
+
+def test_snapshot_upsert_rewrites_only_touched_days(spark):
+    wh = Warehouse.scratch(spark, "t")
+    first = spark.createDataFrame([(D(2017, 12, 31), 1, 810, Decimal("1")), (D(2018, 1, 31), 1, 810, Decimal("2")),
+                                   (D(2018, 1, 31), 2, 840, Decimal("3"))], S.FT_BALANCE_F.schema)
+    wh.upsert(S.FT_BALANCE_F, first)
+    batch = spark.createDataFrame([(D(2018, 1, 31), 2, None, None), (D(2018, 1, 31), 3, 643, Decimal("4"))],
+                                  S.FT_BALANCE_F.schema)
+    wh.upsert(S.FT_BALANCE_F, batch)
+    wh.upsert(S.FT_BALANCE_F, batch)
+    got = sorted(tuple(r) for r in wh.table(S.FT_BALANCE_F).collect())
+    assert got == [(D(2017, 12, 31), 1, 810, Decimal("1.00000000")), (D(2018, 1, 31), 1, 810, Decimal("2.00000000")),
+                   (D(2018, 1, 31), 2, None, None), (D(2018, 1, 31), 3, 643, Decimal("4.00000000"))]
