@@ -23,7 +23,13 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.select(*data_columns(df)).dropDuplicates()
 
 
-def first_per_key(df: DataFrame, keys: list[str], order: Column | None = None) -> DataFrame:
+def distinct_with_copies(df: DataFrame, copies: str = "_copies") -> DataFrame:
+    """Whole-row dedup that also counts, per kept row, how many stored rows it stands for."""
+    return df.groupBy(*data_columns(df)).agg(F.count(F.lit(1)).alias(copies))
+
+
+def first_per_key(df: DataFrame, keys: list[str], order: Column | None = None,
+                  copies: str | None = None) -> DataFrame:
     """Keep, per key, the row that comes first by ``order`` (default: storage order).
 
     Implemented as a grouped ``min_by`` so that a key holding a large share of
@@ -33,10 +39,12 @@ def first_per_key(df: DataFrame, keys: list[str], order: Column | None = None) -
     order = storage_order(df) if order is None else order
     cols = data_columns(df)
     payload = [c for c in cols if c not in keys]
+    counted = [F.count(F.lit(1)).alias(copies)] if copies else []
     picked = (df.groupBy(*keys)
-              .agg(F.min_by(F.struct(*[F.col(c) for c in payload]), order).alias("_row"))
-              if payload else df.select(*keys).distinct().withColumn("_row", F.lit(None)))
-    return picked.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in cols])
+              .agg(F.min_by(F.struct(*[F.col(c) for c in payload]), order).alias("_row"), *counted)
+              if payload else df.groupBy(*keys).agg(F.lit(None).alias("_row"), *counted))
+    return picked.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in cols],
+                         *([F.col(copies)] if copies else []))
 
 
 def first_positions(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -30,18 +30,20 @@ MART_COLUMNS = [f.name for f in S.LOAN_HOLIDAY_INFO.schema.fields]
 
 
 # -- products -----------------------------------------------------------------
-def parse_products(extract: DataFrame) -> DataFrame:
-    """Product versions with their text dates parsed; repeated rows dropped.
-
-    Text in neither accepted format fails the job (NULL stays NULL).
-    """
+def parse_product_dates(extract: DataFrame) -> DataFrame:
+    """Product rows with their text dates parsed; text in neither format fails the job (NULL stays NULL)."""
     cols = []
     for c in ("effective_from_date", "effective_to_date"):
         parsed = parse_text_date(F.col(c))
         bad = F.col(c).isNotNull() & parsed.isNull()
         cols.append(F.when(bad, F.raise_error(F.concat(F.lit(f"unparseable {c}: "), F.col(c))))
                     .otherwise(parsed).cast("date").alias(c))
-    return extract.select("product_rk", "product_name", *cols).dropDuplicates()
+    return extract.select("product_rk", "product_name", *cols)
+
+
+def parse_products(extract: DataFrame) -> DataFrame:
+    """Product versions with their text dates parsed; repeated rows (after parsing) dropped."""
+    return parse_product_dates(extract).dropDuplicates()
 
 
 def reload_products(spark: SparkSession, source_dir: str, wh: Warehouse | None = None) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from ledgerworks import schemas as S
 from ledgerworks.functions.codes import normalize_code
-from ledgerworks.operators.dedup import distinct_rows, first_per_key
-from ledgerworks.plans.deals import parse_products
+from ledgerworks.operators.dedup import distinct_with_copies, first_per_key
+from ledgerworks.plans.deals import parse_product_dates
 from ledgerworks.plans.inputs import read
 from ledgerworks.plans.quality import constraint_violations
 from ledgerworks.sources.extracts import read_csv
@@ -60,15 +60,22 @@ POLICIES = {
 FILE_TABLES = {"product_info": "product"}
 
 
+COPIES = "_copies"
+
+
 def prepare(extract: DataFrame, policy: LoadPolicy) -> DataFrame:
-    """Normalise codes and deduplicate an extract the way its table is loaded."""
+    """Normalise codes and deduplicate an extract the way its table is loaded.
+
+    Each kept row carries ``_copies``, the number of extract rows it stands
+    for, so the rows read are known without a second scan of the extract.
+    """
     for c in policy.code_columns:
         extract = extract.withColumn(c, normalize_code(F.col(c)))
     if policy.spec.name == "product":
-        return parse_products(extract)
+        return distinct_with_copies(parse_product_dates(extract), COPIES)
     if policy.first_per_key:
-        return first_per_key(extract, list(policy.spec.key))
-    return distinct_rows(extract)
+        return first_per_key(extract, list(policy.spec.key), copies=COPIES)
+    return distinct_with_copies(extract, COPIES)
 
 
 def check(batch: DataFrame, spec: S.TableSpec) -> None:
@@ -90,10 +97,12 @@ def load_batches(wh: Warehouse, extracts: dict[str, DataFrame]) -> DataFrame:
     with wh.logged_run("insert", ",".join(extracts), "load extracts"):
         for name, extract in extracts.items():
             policy = POLICIES[name]
-            batch = wh.staged(prepare(extract, policy))
+            prepared = wh.staged(prepare(extract, policy))
+            read_rows, kept_rows = prepared.agg(F.coalesce(F.sum(COPIES), F.lit(0)), F.count(F.lit(1))).first()
+            batch = prepared.drop(COPIES)
             check(batch, policy.spec)
             staged[name] = batch
-            counts.append((name, extract.count(), batch.count()))
+            counts.append((name, int(read_rows), int(kept_rows)))
         for name, batch in staged.items():
             policy = POLICIES[name]
             if policy.append:
