@@ -27,8 +27,12 @@ from ledgerworks.llm.batches import map_texts
 WORD_TABLE_SIZE = 500_000
 #: How the model writes a space.
 SPACE = "▁"
-#: A word with the spaces before it, a line feed, or spaces that end a line. No longer token has a line feed.
-WORDS = re.compile(" *[^ \n]+|\n| +")
+#: Punctuation, as part of a set of characters.
+MARKS = r"!-/:-@\[-`{-~»“”’…–—²"
+#: A word with the punctuation and spaces before it, a line feed, or spaces that end a line.
+WORDS = re.compile(rf" *[{MARKS}]*[^ \n{MARKS}]+| *[{MARKS}]+|\n| +")
+#: What a longer token has inside if it reaches from one of these words into the next.
+WORD_ENDS = re.compile(rf"\n|[^{SPACE}]{SPACE}|[^{SPACE}{MARKS}][{MARKS}]")
 
 
 class PrefixCounts(dict):
@@ -40,45 +44,58 @@ class PrefixCounts(dict):
         size = self.model.get_piece_size()
         special = {i for i in range(size)
                    if self.model.is_byte(i) or self.model.is_control(i) or self.model.is_unknown(i)}
-        self.pieces = {self.model.id_to_piece(i) for i in range(size) if i not in special}
-        self.longest = max(map(len, self.pieces))
-        if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.pieces):
-            raise ValueError(f"{path}: words can't be counted apart, as a token spans the end of a word")
+        pieces = {self.model.id_to_piece(i) for i in range(size) if i not in special}
+        #: Whether a beginning of a token is one itself.
+        self.begins = {p[:n]: p[:n] in pieces for p in pieces for n in range(1, len(p) + 1)}
+        spanning = "|".join(re.escape(p.replace(SPACE, " ")) for p in pieces if WORD_ENDS.search(p))
+        #: The rare tokens that span words; a text that has one is solved as a whole.
+        self.spanning = re.compile(spanning) if spanning else None
         self.adjacent: dict[tuple[str, str], bool] = {}
 
     def stay_apart(self, a: str, b: str) -> bool:
-        """Whether the tokenizer leaves these neighbours as they are."""
-        pair = (a, b)
-        if (known := self.adjacent.get(pair)) is None:
-            if len(self.adjacent) >= WORD_TABLE_SIZE:
-                self.adjacent.clear()
-            # A line feed is no part of any longer token, so it keeps the space that the model puts first away.
-            pieces = self.model.encode("\n" + (a + b).replace(SPACE, " "), out_type=str)
-            known = self.adjacent[pair] = pieces[2:] == [a, b]
-        return known
+        """Whether the tokenizer leaves these neighbours as they are; ``adjacent`` remembers it."""
+        if len(self.adjacent) >= WORD_TABLE_SIZE:
+            self.adjacent.clear()
+        # A line feed is no part of any longer token, so it keeps the space that the model puts first away.
+        pieces = self.model.encode("\n" + (a + b).replace(SPACE, " "), out_type=str)
+        apart = self.adjacent[a, b] = pieces[2:] == [a, b]
+        return apart
 
     def __missing__(self, word: str) -> tuple[int, ...]:
         if len(self) >= WORD_TABLE_SIZE:
             self.clear()
         text = word.replace(" ", SPACE)
+        begins, adjacent, stay_apart = self.begins, self.adjacent, self.stay_apart
         last: list[str | None] = [None]  # None: nothing, or bytes of a character that the model lacks
-        counts = [0]
+        counts, started = [0], []
         for end in range(1, len(text) + 1):
-            for start in range(max(0, end - self.longest), end):
+            started.append(end - 1)
+            going, found = [], None
+            for start in started:  # the places from which the text up to here begins a token, the longest first
                 token = text[start:end]
-                if token in self.pieces and (last[start] is None or self.stay_apart(last[start], token)):
-                    last.append(token)
-                    counts.append(counts[start] + 1)
-                    break
-            else:
-                last.append(None)
+                whole = begins.get(token)
+                if whole is None:
+                    continue
+                going.append(start)
+                if whole and found is None:
+                    before = last[start]
+                    apart = before is None or adjacent.get((before, token))
+                    if apart or apart is None and stay_apart(before, token):
+                        found = token
+                        counts.append(counts[start] + 1)
+            started = going
+            last.append(found)
+            if found is None:
                 counts.append(counts[-1] + len(text[end - 1].encode()))
         out = self[word] = tuple(counts[1:])
         return out
 
     def words(self, text: str) -> list[str]:
         """The words of a text as the model sees them: with a space put first, unless the text is empty."""
-        return WORDS.findall(" " + text.replace(SPACE, " ")) if text else []
+        if not text:
+            return []
+        text = " " + text.replace(SPACE, " ")
+        return [text] if self.spanning and self.spanning.search(text) else WORDS.findall(text)
 
     def count(self, text: str) -> int:
         return sum([self[w][-1] for w in self.words(text)])
