@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,7 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Characters that a batch holds, unless a single text is longer.
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 4_000_000
+
+
+@lru_cache(maxsize=1)
+def worker_table(kind: type, *arguments):
+    """A table that a Python worker keeps from task to task, until another operator needs one of its own."""
+    return kind(*arguments)
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:

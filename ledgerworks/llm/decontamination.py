@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerworks.llm.batches import slices
+from ledgerworks.llm.batches import slices, worker_table
 
 WINDOW_WORDS, SIMILARITY = 5, 0.8
 #: Words of their own that a window needs; others would match any table of numbers.
@@ -29,7 +29,7 @@ UNITS = frozenset("""% $ € £ ° mm cm m km inch inches feet miles mg g kg lb
 #: What a word can be; the low bits of its code.
 ENDS_SENTENCE, CAPITALISED, NUMBER, UNIT = 1, 2, 4, 8
 KINDS = 15
-WORD_TABLE_SIZE = 500_000
+WORD_TABLE_SIZE = 300_000
 #: Bits of the filter that windows of documents must pass before the join.
 FILTER_BITS = 23
 
@@ -51,13 +51,10 @@ class WordCodes(dict):
         return code
 
 
-CODES = WordCodes()
-
-
 def windows(text: str) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarray]:
     """Hashes of a text's template windows, their first words' places, all its words, and which are placeholders."""
     words = text.split()
-    codes = np.fromiter(map(CODES.__getitem__, words), np.int64, len(words))
+    codes = np.fromiter(map(worker_table(WordCodes).__getitem__, words), np.int64, len(words))
     if not codes.all():
         words = [w for w, c in zip(words, codes.tolist(), strict=True) if c]
         codes = codes[codes != 0]

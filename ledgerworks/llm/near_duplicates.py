@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerworks.llm.batches import map_texts
+from ledgerworks.llm.batches import map_texts, worker_table
 from ledgerworks.session import checkpointed
 
 #: Words in a shingle, and bits in which linked fingerprints may differ.
@@ -42,6 +42,7 @@ def fingerprint(text: str, words_each: int = SHINGLE_WORDS) -> int:
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id`` and ``fingerprint`` as a signed long. Null texts count as empty ones."""
     def made(texts: list[str]) -> dict[str, pa.Array]:
+        worker_table.cache_clear()  # what an earlier operator left takes memory that the joins after this can use
         return {"fingerprint": pa.array(np.array([fingerprint(t, shingle_words) for t in texts], "<u8").view("<i8"))}
 
     return map_texts(documents, made, "fingerprint long")

@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerworks.llm.batches import slices
-from ledgerworks.llm.token_ids import token_ids
+from ledgerworks.llm.batches import slices, worker_table
+from ledgerworks.llm.token_ids import TokenIds
 from ledgerworks.session import checkpointed
 
 SEQUENCE_IDS, DOCUMENT_END = 4096, 2
@@ -72,7 +72,7 @@ def placed(documents: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                ids = [np.append(np.frombuffer(token_ids(tokenizer).of(t), "<u4"), DOCUMENT_END).astype("<u2")
+                ids = [np.append(np.frombuffer(worker_table(TokenIds, tokenizer).of(t), "<u4"), DOCUMENT_END).astype("<u2")
                        for t in pc.fill_null(part["text"], "").to_pylist()]
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": part["doc_id"], "curve": hilbert_keys(np.array([coordinates(i) for i in ids])),

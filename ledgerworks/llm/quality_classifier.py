@@ -22,7 +22,7 @@ from ledgerworks.llm.batches import map_texts, slices
 from ledgerworks.llm.ngrams import hashed_ngrams, held_out, texts_of
 
 #: Labelled documents that the model is fitted on, at most. Scoring covers every document.
-SAMPLE_ROWS = 8_000
+SAMPLE_ROWS = 4_000
 LENGTHS, BITS = (1, 2, 3, 4), 16
 FEATURES = (1 << BITS) + 1
 #: A text counts as good from this probability on.
@@ -35,7 +35,7 @@ def present(text: str) -> np.ndarray:
     seen[hashed_ngrams(text.encode(), LENGTHS, BITS)] = True
     words = text.split()
     seen[-1] = any(a == b == c for a, b, c in zip(words, words[1:], words[2:], strict=False))
-    return np.flatnonzero(seen)
+    return np.flatnonzero(seen).astype(np.int32)
 
 
 @dataclass
@@ -53,7 +53,7 @@ class SupportVectors:
         for row, is_good in zip(rows, good, strict=True):
             counts[int(is_good), row] += 1
         shares = np.log(counts / counts.sum(axis=1, keepdims=True))
-        model = cls(shares[1] - shares[0], np.zeros(FEATURES))
+        model = cls((shares[1] - shares[0]).astype(np.float32), np.zeros(FEATURES))
         values = [model.scale[row] / model.norm(row) for row in rows]
         sign, dual = np.where(good, 1.0, -1.0), np.zeros(len(rows))
         # The rarer class weighs as much as the other one.

@@ -14,14 +14,13 @@ read from the stored counts without encoding anything again.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from ledgerworks.llm.batches import map_texts
+from ledgerworks.llm.batches import map_texts, worker_table
 
 #: Words kept per Python worker; the table starts anew beyond that.
 WORD_TABLE_SIZE = 500_000
@@ -125,12 +124,6 @@ class PrefixCounts(dict):
         return 0
 
 
-@lru_cache(maxsize=2)
-def prefix_counts(path: str) -> PrefixCounts:
-    """The worker's table for a model file."""
-    return PrefixCounts(path)
-
-
 def token_counts(documents: DataFrame, model: str, budget: int = 4096) -> DataFrame:
     """Bytes and tokens of every text, and how much of it a token budget holds.
 
@@ -140,7 +133,7 @@ def token_counts(documents: DataFrame, model: str, budget: int = 4096) -> DataFr
     bytes, no tokens. Repeated rows are counted each.
     """
     def counted(texts: list[str]) -> dict[str, pa.Array]:
-        table = prefix_counts(model)
+        table = worker_table(PrefixCounts, model)
         tokens = [table.count(t) for t in texts]
         return {
             "n_bytes": pa.array([len(t.encode()) for t in texts], pa.int64()),

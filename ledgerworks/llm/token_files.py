@@ -20,8 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerworks.llm.batches import slices
-from ledgerworks.llm.token_ids import token_ids
+from ledgerworks.llm.batches import slices, worker_table
+from ledgerworks.llm.token_ids import TokenIds
 
 SEQUENCE_IDS, BATCH_SEQUENCES = 2048, 256
 DOCUMENT_END = 2
@@ -74,7 +74,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, length:
             sequences, places = SequenceWriter(sink, length), pa.ipc.new_file(listed, index)
             for batch in batches:
                 for part in slices(batch):
-                    ids = [np.append(np.frombuffer(token_ids(tokenizer).of(t), "<u4"), DOCUMENT_END)
+                    ids = [np.append(np.frombuffer(worker_table(TokenIds, tokenizer).of(t), "<u4"), DOCUMENT_END)
                            for t in pc.fill_null(part["text"], "").to_pylist()]
                     sizes = np.array([len(i) for i in ids], np.int64)
                     places.write_batch(pa.record_batch([

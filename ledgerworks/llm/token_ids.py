@@ -11,12 +11,11 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from functools import lru_cache
 
 from tokenizers import Tokenizer
 
 #: Words kept per Python worker; the table starts anew beyond that.
-WORD_TABLE_SIZE = 500_000
+WORD_TABLE_SIZE = 450_000
 #: A space belongs to the word after it; any other white space stands alone.
 SPACED_WORDS = re.compile(r" ?\S+|\s+(?=\s\S)|\s+")
 #: Python counts these as white space, Unicode and the tokenizers don't.
@@ -48,9 +47,3 @@ class TokenIds(dict):
         if any(x in text for x in self.whole):
             return self.encoded(text)
         return b"".join(map(self.__getitem__, self.words(text)))
-
-
-@lru_cache(maxsize=2)
-def token_ids(path: str) -> TokenIds:
-    """The worker's table for a tokenizer file."""
-    return TokenIds(path)
