@@ -134,7 +134,7 @@ class Automaton:
         self._minimise(np.array(table, np.int32), accepts)
 
     def _minimise(self, table: np.ndarray, accepts: np.ndarray) -> None:
-        """Splits states by what they accept, then by where they lead, until nothing splits. Accepting states come last."""
+        """Splits states by what they accept, then by where they lead, until nothing splits; accepting ones come last."""
         group = np.unique(accepts, return_inverse=True)[1]
         while True:
             _, one, finer = np.unique(np.column_stack([group, group[table]]), axis=0, return_index=True,
@@ -153,7 +153,7 @@ class Automaton:
 
     @cached_property
     def _lanes(self) -> tuple[np.ndarray, np.ndarray]:
-        """The table with a last column for the gap between texts, flat, with rows as offsets; and the bytes after which every search begins anew."""
+        """The flat table, with a last column for the gap between texts; and the bytes after which a search begins anew."""
         width = self.table.shape[1] + 1
         wide = np.column_stack([self.table, np.full(len(self.table), self.start)]) * width
         forgets = (self.table == self.start).all(axis=0)[self.columns]
@@ -202,7 +202,7 @@ class Automaton:
         return text, place + 1 - np.append(0, text_ends)[text], found
 
     def _follow(self, symbols: np.ndarray, state: int) -> list[tuple[int, int]]:
-        """One stretch, byte by byte: the places and states that accept. For the few that are much longer than others."""
+        """The places and states that accept in one stretch, byte by byte, for the few that are much longer than others."""
         rows, hits = self._rows, []
         for place, symbol in enumerate(symbols.tolist()):
             state = rows[state][symbol]

@@ -40,13 +40,15 @@ def final_messages(events: DataFrame) -> DataFrame:
     dropped). Null texts are empty; a message has the last role named for it.
     """
     earlier = Window.partitionBy("conv_id").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
-    sets = F.max(F.when(F.col("kind") != "delta", F.col("seq"))).over(Window.partitionBy("conv_id", "turn"))
+    message = Window.partitionBy("conv_id", "turn")
+    sets = F.max(F.when(F.col("kind") != "delta", F.col("seq"))).over(message)
+    role = F.max_by("role", F.when(F.col("role").isNotNull(), F.col("seq"))).over(message)
     drops = F.max(F.when(F.col("kind") == "regenerate", F.col("seq"))).over(earlier)
-    live = (events.withColumns({"sets": sets, "drops": drops})
+    live = (events.withColumns({"sets": sets, "drops": drops, "role": role})
             .where("seq >= coalesce(sets, seq) and (drops is null or seq > drops)"))
     pieces = F.sort_array(F.collect_list(F.struct("seq", F.coalesce("text", F.lit("")).alias("text"))))
     return live.groupBy("conv_id", "turn").agg(
-        F.max_by("role", F.when(F.col("role").isNotNull(), F.col("seq"))).alias("role"),
+        F.first("role").alias("role"),
         F.array_join(F.transform(pieces, lambda p: p["text"]), "").alias("text"))
 
 

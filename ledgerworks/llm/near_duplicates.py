@@ -56,7 +56,7 @@ def links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     met = (distinct.select("fingerprint", F.explode(F.lit(signed)).alias("flip"))
            .groupBy(F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("value"))
            .agg(F.collect_set("fingerprint").alias("members")).where(F.size("members") > 1))
-    if max_distance == 2 * radius == 2:  # all that meet are within the distance of each other: one of them links the rest
+    if max_distance == 2 * radius == 2:  # all that meet are that close to each other, so one of them links the rest
         pairs = met.select(F.array_min("members").alias("a"), F.explode("members").alias("b"))
     else:
         pairs = met.select(F.explode("members").alias("a"), "members").select("a", F.explode("members").alias("b"))
