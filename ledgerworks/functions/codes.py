@@ -25,8 +25,10 @@ def is_local_currency(code: Column, codes: tuple[str, ...] = LOCAL_CURRENCY_CODE
 
 
 def ledger_prefix(account_number: Column) -> Column:
-    """The five-digit ledger account of an account number, as an integer."""
-    return F.substring(account_number, 1, 5).try_cast("int")
+    """The five-digit ledger account of an account number, as an integer; anything but digits is an error."""
+    prefix = F.substring(account_number, 1, 5)
+    wrong = F.raise_error(F.concat(F.lit("no ledger account in account number "), account_number)).cast("int")
+    return F.when(prefix.isNull() | prefix.rlike("^[0-9]+$"), prefix.try_cast("int")).otherwise(wrong)
 
 
 def normalize_code(code: Column) -> Column:

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerworks.functions.codes import is_active
-from ledgerworks.schemas import MONEY
+from ledgerworks.schemas import MONEY, RATE
 
 
 def money(col: Column | str) -> Column:
@@ -24,15 +23,16 @@ def round8(col: Column) -> Column:
     return F.round(col, 8).cast(MONEY)
 
 
+def rate_or_one(rate: Column) -> Column:
+    """A missing rate means 1, of the rate's own type: a wider one would round products before their time."""
+    return F.coalesce(rate.cast(RATE), F.lit(1).cast(RATE))
+
+
 def to_rub(amount: Column, rate: Column) -> Column:
     """Amount in roubles at ``rate`` roubles per unit; a missing rate means 1.
 
     The amount is cast to money first so the product stays an exact
     decimal(38,16) before it is rounded back to 8 places.
     """
-    return round8(money(amount) * F.coalesce(rate, F.lit(1)))
-
+    return round8(money(amount) * rate_or_one(rate))
 
-def signed_movement(char_type: Column, debit: Column, credit: Column) -> Column:
-    """Debit minus credit for an active account, credit minus debit otherwise."""
-    return F.when(is_active(char_type), debit - credit).otherwise(credit - debit)

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from ledgerworks.functions.codes import ledger_prefix
 from ledgerworks.functions.dates import lit_date
-from ledgerworks.functions.money import money, round8
+from ledgerworks.functions.money import money, rate_or_one, round8
 from ledgerworks.operators.dedup import distinct_rows
 from ledgerworks.operators.legs import posting_legs
 from ledgerworks.operators.versions import latest_version_on
 from ledgerworks.plans import ledger
 from ledgerworks.plans.inputs import LedgerTables, read
+from ledgerworks.plans.ledger_jobs import balance_backfill
 from ledgerworks.plans.rates import rate_calendar
 from ledgerworks.schemas import MONEY
 
@@ -48,7 +49,7 @@ def turnover_by_correspondence(spark: SparkSession, source_dir: str, start=QUART
     days = ledger.valid_account_days(t.accounts, start, end)
     attrs = (days.join(rate_calendar(t.rates, start, end), ["currency_rk", "on_date"], "left")
              .select("account_rk", "on_date", ledger_prefix(F.col("account_number")).alias("ledger"),
-                     F.coalesce("reduced_cource", F.lit(1)).alias("rate")))
+                     rate_or_one(F.col("reduced_cource")).alias("rate")))
     deb = attrs.select(F.col("account_rk").alias("debet_account_rk"), F.col("on_date").alias("oper_date"),
                        F.col("ledger").alias("debet_ledger"), F.col("rate").alias("debet_rate"))
     cre = attrs.select(F.col("account_rk").alias("credit_account_rk"), F.col("on_date").alias("oper_date"),
@@ -58,8 +59,8 @@ def turnover_by_correspondence(spark: SparkSession, source_dir: str, start=QUART
     month = F.trunc("oper_date", "month").alias("month_start")
     return rows.groupBy(month, "debet_ledger", "credit_ledger").agg(
         F.count(F.lit(1)).alias("postings"),
-        round8(F.sum(F.coalesce("debet_amount", F.lit(0)) * F.coalesce("debet_rate", F.lit(1)))).alias("debet_rub"),
-        round8(F.sum(F.coalesce("credit_amount", F.lit(0)) * F.coalesce("credit_rate", F.lit(1))))
+        round8(F.sum(money(F.coalesce("debet_amount", F.lit(0))) * rate_or_one(F.col("debet_rate")))).alias("debet_rub"),
+        round8(F.sum(money(F.coalesce("credit_amount", F.lit(0))) * rate_or_one(F.col("credit_rate"))))
         .alias("credit_rub"))
 
 
@@ -101,21 +102,31 @@ def ledger_daily_balances(spark: SparkSession, source_dir: str) -> DataFrame:
         F.countDistinct("account_rk").alias("accounts"))
 
 
-def approx_active_accounts_per_day(spark: SparkSession, source_dir: str, rsd: float = 0.01,
-                                   exact_below: int = 2000) -> DataFrame:
+def approx_active_accounts_per_day(spark: SparkSession, source_dir: str, log_size: int = 14) -> DataFrame:
     """Estimated distinct accounts with a posting leg per operation day.
 
-    A HyperLogLog++ sketch (relative standard deviation ``rsd``) per day;
-    days whose estimate is below ``exact_below`` are recounted exactly, so
-    small days carry no sketch error.
+    A Theta sketch per day keeps up to 2^``log_size`` hashed accounts, so days
+    with fewer are exact and larger ones are within about one percent.
     """
     legs = posting_legs(read(spark, source_dir, "ft_posting_f"), amounts=False)
-    est = legs.groupBy("oper_date").agg(F.approx_count_distinct("account_rk", rsd).alias("est"))
-    small = est.where(F.col("est") < exact_below).select("oper_date")
-    exact = (legs.join(small, "oper_date", "left_semi").groupBy("oper_date")
-             .agg(F.countDistinct("account_rk").alias("exact")))
-    return (est.join(exact, "oper_date", "left")
-            .select("oper_date", F.coalesce("exact", "est").cast("double").alias("active_accounts_est")))
+    sketch = F.theta_sketch_agg("account_rk", log_size)
+    return legs.groupBy("oper_date").agg(
+        F.theta_sketch_estimate(sketch).cast("double").alias("active_accounts_est"))
+
+
+def negative_balance_periods(spark: SparkSession, source_dir: str, start=QUARTER_START, end=QUARTER_END) -> DataFrame:
+    """Unbroken runs of days on which an account closes below zero, for the accountant's daily control.
+
+    A day at or above zero ends a run, and so does a day on which the account
+    has no balance because it isn't valid.
+    """
+    below = (balance_backfill(spark, source_dir).where("balance_out < 0")
+             .where(F.col("on_date").between(lit_date(start), lit_date(end))))
+    place = F.row_number().over(Window.partitionBy("account_rk").orderBy("on_date"))
+    return (below.withColumn("run", F.date_sub("on_date", place)).groupBy("account_rk", "run").agg(
+        F.min("on_date").alias("first_day"), F.max("on_date").alias("last_day"),
+        F.count("*").cast("int").alias("days"), F.min("balance_out").alias("lowest_balance"),
+        F.max_by("balance_out", "on_date").alias("last_balance")).drop("run"))
 
 
 def approx_posting_amount_quantiles(spark: SparkSession, source_dir: str, start=QUARTER_START,

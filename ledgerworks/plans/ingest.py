@@ -10,7 +10,6 @@ load run is recorded in the run log.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,7 +123,10 @@ def read_csv_extract(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def extract_files(spark: SparkSession, folder: str) -> dict[str, str]:
-    """Table name -> file of every ``<table>.csv`` in ``folder`` with a known policy.
+    """Table name -> file of every ``<table>.csv`` in ``folder``.
+
+    A file that belongs to no table, or a second one for the same table, is
+    an error: leaving it out would lose rows unseen.
 
     The folder is listed by Spark's file source (the binary-file reader
     prunes the unread content column), so it works on any cluster file
@@ -136,8 +138,11 @@ def extract_files(spark: SparkSession, folder: str) -> dict[str, str]:
     for row in listing:
         stem = row.path.rsplit("/", 1)[-1][: -len(".csv")].lower()
         name = FILE_TABLES.get(stem, stem)
-        if name in POLICIES:
-            found[name] = row.path
+        if name not in POLICIES:
+            raise ValueError(f"no table takes {row.path}")
+        if name in found:
+            raise ValueError(f"{row.path} and {found[name]} both belong to {name}")
+        found[name] = row.path
     return found
 
 
@@ -198,19 +203,11 @@ def load_ledger_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def create_warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Create every layer and table, then show each table with the extract rows that fit it.
-
-    Each extract present in ``source_dir`` is read with its table's declared
-    schema, which fails on a column of the wrong type.
-    """
+    """Create every layer and table, and list the columns that the catalog then holds."""
     wh = Warehouse.scratch(spark, "create")
-    parts = []
-    for name in ("ft_posting_f", "md_account_d", "ft_balance_f", "md_exchange_rate_d", "md_ledger_account_s",
-                 "deal_info", "loan_holiday", "product", "client", "account", "account_balance", "dict_currency"):
-        spec = S.BY_NAME[name]
-        extract = read(spark, source_dir, name)
-        parts.append(extract.agg(F.count(F.lit(1)).alias("extract_rows")).select(
-            F.lit(wh.database(spec.layer)).alias("database"), F.lit(spec.name).alias("table_name"),
-            F.lit(len(wh.table(spec).columns)).alias("columns"),
-            F.lit(",".join(spec.partition_by)).alias("partitioned_by"), "extract_rows"))
-    return reduce(DataFrame.unionByName, parts)
+    wh.create_tables()
+    columns = [(wh.database(spec.layer), spec.name, place, field.name, field.dataType.simpleString(),
+                field.name in spec.partition_by)
+               for spec in wh.specs.values() for place, field in enumerate(spark.table(wh.name(spec)).schema.fields)]
+    return spark.createDataFrame(columns, "database string, table_name string, position int, column_name string, "
+                                          "data_type string, is_partition boolean")

@@ -83,8 +83,20 @@ class LedgerMarts:
             self.wh.replace_slices(self.REPORT, rows, periods)
 
     # -- month close -----------------------------------------------------------
-    def _done_days(self, action_text: str, table: str) -> set[dt.date]:
-        log = self.wh.table("log_table")
+    def _stopped_since(self, frm: dt.date, to: dt.date):
+        """When the first close of a period began that no later one has completed; None if nothing is left to resume."""
+        closes = self.wh.table("log_table").where(
+            (F.col("action") == "month close") & (F.col("slice_start") == lit_date(frm))
+            & (F.col("slice_end") == lit_date(to)))
+        ended = closes.where("event = 'end'").agg(F.max("event_time").alias("ended"))
+        return (closes.where("event = 'start'").join(ended, F.coalesce(F.col("event_time") > F.col("ended"), F.lit(True)))
+                .agg(F.min("event_time")).first()[0])
+
+    def _done_days(self, action_text: str, table: str, since) -> set[dt.date]:
+        """Days that a step has finished since a time; none without one."""
+        if since is None:
+            return set()
+        log = self.wh.table("log_table").where(F.col("event_time") >= F.lit(since))
         done = (log.where((F.col("event") == "end") & (F.col("table") == table)
                           & (F.col("query_text") == action_text))
                 .select("slice_start", "slice_end").distinct().collect())
@@ -96,20 +108,23 @@ class LedgerMarts:
     def month_close(self, report_date, seed_date=None) -> DataFrame:
         """Seed, daily turnover and balances of the period, then Form 101.
 
-        Steps already finished by an earlier run (per the run log) are not
-        redone; the balance chain restarts at its first unfinished day.
+        After a close that stopped part-way, the steps it finished (per the
+        run log) are not redone; the balance chain restarts at its first
+        unfinished day. Any other close computes the whole period anew, with
+        the postings that have arrived since.
         Returns the report period's rows.
         """
         frm, to = report_period(report_date)
         seed_day = as_date(seed_date) if seed_date else frm - dt.timedelta(days=1)
         period = days_between(frm, to)
+        since = self._stopped_since(frm, to)
         with self.wh.logged_run("month close", self.REPORT.name, "month close", frm, to):
-            if seed_day not in self._done_days("opening balances", self.BALANCE.name):
+            if seed_day not in self._done_days("opening balances", self.BALANCE.name, since):
                 self.fill_opening_balances(seed_day)
-            todo = [d for d in period if d not in self._done_days("account turnover", self.TURNOVER.name)]
+            todo = [d for d in period if d not in self._done_days("account turnover", self.TURNOVER.name, since)]
             if todo:
                 self.fill_turnover(todo[0], todo[-1])
-            done_bal = self._done_days("account balances", self.BALANCE.name)
+            done_bal = self._done_days("account balances", self.BALANCE.name, since)
             first_open = next((d for d in period if d not in done_bal), None)
             if todo and (first_open is None or todo[0] < first_open):
                 first_open = todo[0]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerworks.functions.money import rate_or_one
 from ledgerworks.operators.versions import explode_validity
 
 
@@ -26,4 +27,4 @@ def rate_rows_per_day(rates: DataFrame, start, end) -> DataFrame:
     valid = explode_validity(rates, "data_actual_date", "data_actual_end_date", start, end)
     return (valid.groupBy("currency_rk", "on_date")
             .agg(F.count(F.lit(1)).alias("rate_rows"),
-                 F.sum(F.coalesce(F.col("reduced_cource"), F.lit(1))).alias("rate_sum")))
+                 F.sum(rate_or_one(F.col("reduced_cource"))).alias("rate_sum")))

@@ -191,9 +191,12 @@ class Warehouse:
 
         A new state is always written here before it replaces a table, so a
         failure while computing it leaves the table untouched, and the write
-        never reads the table it replaces.
+        never reads the table it replaces. The rows come back in the
+        warehouse's own session, since a stream's batches belong to another
+        one, which doesn't see how partitions are to be overwritten.
         """
-        return checkpointed(df, f"{self.root}/_staging/{uuid.uuid4().hex}")
+        folder = f"{self.root}/_staging/{uuid.uuid4().hex}"
+        return self.spark.read.schema(checkpointed(df, folder).schema).parquet(folder)
 
     def replace_slices(self, spec: TableSpec, df: DataFrame, slices: Iterable[tuple] | None = None) -> DataFrame:
         """Replace whole partitions of ``spec`` by the rows of ``df``.

@@ -29,14 +29,13 @@ RATE_FIRST_ROWS = S.TableSpec("ds", "stream_md_exchange_rate_d", S.MD_EXCHANGE_R
                               key=("data_actual_date", "currency_rk"))
 BALANCE_ROWS = S.TableSpec(
     "rd", "stream_account_balance",
-    T.StructType(S.ACCOUNT_BALANCE.schema.fields + [T.StructField("bucket", T.IntegerType())]),
-    partition_by=("bucket",))
+    T.StructType(S.ACCOUNT_BALANCE.schema.fields + [T.StructField("batch", T.IntegerType()),
+                                                    T.StructField("bucket", T.IntegerType())]),
+    partition_by=("batch", "bucket"))
 # The streamed balance mart is partitioned by day and account bucket, so a
-# late posting rewrites only the buckets of the accounts it touches. The
-# bucket count follows the number of accounts (about this many per bucket),
-# so small warehouses keep one file set per day.
-ACCOUNTS_PER_BUCKET = 250_000
-MAX_BALANCE_BUCKETS = 64
+# late posting rewrites only the buckets of the accounts it touches. The count
+# belongs to the stored table: with another one, old rows would stay behind.
+BALANCE_BUCKETS = 4
 
 
 def bucketed_balance_spec(buckets: int) -> S.TableSpec:
@@ -48,18 +47,12 @@ def bucketed_balance_spec(buckets: int) -> S.TableSpec:
         bucket=("account_bucket", "account_rk", buckets))
 
 
-def balance_buckets(accounts: DataFrame) -> int:
-    """Bucket count for a balance mart over these account versions."""
-    n = accounts.select("account_rk").distinct().count()
-    return max(1, min(MAX_BALANCE_BUCKETS, -(-n // ACCOUNTS_PER_BUCKET)))
-
-
 class StreamingMarts(LedgerMarts):
     """Ledger marts kept current by streams: balances stored by day and account bucket."""
 
-    def __init__(self, wh: Warehouse, tables: LedgerTables, buckets: int | None = None):
+    def __init__(self, wh: Warehouse, tables: LedgerTables, buckets: int = BALANCE_BUCKETS):
         super().__init__(wh, tables)
-        self.BALANCE = bucketed_balance_spec(buckets or balance_buckets(tables.accounts))
+        self.BALANCE = bucketed_balance_spec(buckets)
 
 
 BALANCE_BREAKS = S.TableSpec(
@@ -106,12 +99,11 @@ def _bucket(col: str = "account_rk"):
 def store_new_postings(wh: Warehouse, batch: DataFrame, spec: S.TableSpec = S.FT_POSTING_F) -> DataFrame:
     """Append the distinct batch postings not stored yet; returns them (staged).
 
-    The comparison reads only the stored days the batch touches (the day is
-    part of the join key, so the scan is pruned to those partitions).
+    The comparison reads only the stored days that the batch touches.
     """
     batch = batch.select(*spec.columns)
-    days = batch.select("oper_date").distinct()
-    stored = wh.table(spec).join(days, "oper_date", "left_semi")
+    days = [lit_date(r[0]) for r in batch.select("oper_date").distinct().collect()]
+    stored = wh.table(spec).where(F.col("oper_date").isin(*days))
     fresh = wh.staged(new_rows(stored, batch))
     wh.append(spec, fresh)
     return fresh
@@ -198,13 +190,16 @@ def stream_turnover_into(marts: LedgerMarts, source: str, start=QUARTER_START, e
 
     Each batch stores its new distinct postings, recomputes the turnover of
     the days they touch, and, for balances, re-carries the accounts they
-    touch from the earliest touched day to the end of the range.
+    touch from the earliest touched day to the end of the range. What is
+    touched follows from the batch, not from what was new in it: after a stop
+    between the two writes, the repeated batch stores nothing but must still
+    bring the marts up to date.
     """
     wh = marts.wh
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = store_new_postings(wh, batch, STREAM_POSTINGS)
-        touched = [r[0] for r in fresh.select("oper_date").distinct().collect()]
+        store_new_postings(wh, batch, STREAM_POSTINGS)
+        touched = [r[0] for r in batch.select("oper_date").distinct().collect()]
         days = _in_range(touched, start, end)
         if not days:
             return
@@ -212,7 +207,7 @@ def stream_turnover_into(marts: LedgerMarts, source: str, start=QUARTER_START, e
         with wh.logged_run("insert", marts.TURNOVER.name, "stream turnover", days[0], days[-1]):
             _refresh_turnover_days(marts, days, stored)
         if with_balances:
-            accounts = (fresh.where(F.col("oper_date").between(lit_date(start), lit_date(end)))
+            accounts = (batch.where(F.col("oper_date").between(lit_date(start), lit_date(end)))
                         .select(F.explode(F.array("credit_account_rk", "debet_account_rk")).alias("account_rk"))
                         .distinct())
             with wh.logged_run("insert", marts.BALANCE.name, "stream balances", days[0], end):
@@ -284,12 +279,12 @@ def breaks_of(rows: DataFrame) -> DataFrame:
 
 def stream_balance_breaks_into(wh: Warehouse, source: str, files_per_batch: int = 1) -> DataFrame:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*S.ACCOUNT_BALANCE.columns).withColumn("bucket", _bucket())
-        staged = wh.staged(rows)
-        buckets = [r[0] for r in staged.select("bucket").distinct().collect()]
+        rows = (batch.select(*S.ACCOUNT_BALANCE.columns).withColumn("batch", F.lit(batch_id).cast("int"))
+                .withColumn("bucket", _bucket()))
+        buckets = [r[0] for r in rows.select("bucket").distinct().collect()]
         if not buckets:
             return
-        wh.append(BALANCE_ROWS, staged)
+        wh.replace_slices(BALANCE_ROWS, rows, [(batch_id,)])  # a batch that comes again replaces its own rows
         series = wh.table(BALANCE_ROWS).where(F.col("bucket").isin(*buckets))
         wh.replace_slices(BALANCE_BREAKS, breaks_of(series), [(b,) for b in buckets])
 

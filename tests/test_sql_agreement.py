@@ -32,7 +32,7 @@ def test_query_matches_sql(spark, small_dir, name):
 
 
 @pytest.mark.parametrize("name", ["turnover_backfill", "balance_backfill", "form_101", "loan_holiday_info",
-                                  "dedup_clients", "account_turnover_day_as_written"])
+                                  "dedup_clients"])
 def test_larger_tables_match_sql(spark, medium_dir, name):
     got = canonical(query_function(name)(spark, medium_dir).collect())
     expected = canonical(duckdb_rows(medium_dir, (SQL_DIR / f"{name}.sql").read_text()))
@@ -42,7 +42,7 @@ def test_larger_tables_match_sql(spark, medium_dir, name):
 def test_odd_tables_match_sql(spark):
     odd = str(Path(data_root()) / "odd")
     for name in ("turnover_backfill", "balance_backfill", "form_101", "dedup_clients", "orphan_postings",
-                 "loan_holiday_info", "account_balance_turnover"):
+                 "loan_holiday_info"):
         got = canonical(query_function(name)(spark, odd).collect())
         expected = canonical(duckdb_rows(odd, (SQL_DIR / f"{name}.sql").read_text()))
         assert got == expected, name

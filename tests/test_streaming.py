@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerworks.plans import ledger
 from ledgerworks.plans.inputs import LedgerTables, read
+from ledgerworks.plans.month_close import LedgerMarts
 from ledgerworks.sources.warehouse import Warehouse
 from ledgerworks.streaming import jobs
 from tests.conftest import canonical
@@ -76,3 +78,29 @@ def test_turnover_and_balance_streams_with_late_rows(spark, small_dir, tmp_path)
     seed = ledger.opening_balances(t, dt.date(2017, 12, 31))
     expected = ledger.balance_series(seed, turnover, t.accounts, start, end).unionByName(seed)
     assert canonical(marts.balances().collect()) == canonical(expected.collect())
+
+
+def test_streams_survive_a_stop_inside_a_batch(spark, small_dir, monkeypatch):
+    """The handler stops after its first write; the repeated batch must still update what depends on it."""
+    t = LedgerTables.read(spark, small_dir)
+    marts = LedgerMarts(Warehouse.scratch(spark, "t"), t)
+    source = jobs.stream_path(small_dir, "ft_posting_f")
+
+    def stopped(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m, pytest.raises(Exception, match="stopped"):
+        m.setattr(jobs, "_refresh_turnover_days", stopped)
+        jobs.stream_turnover_into(marts, source)
+    jobs.stream_turnover_into(marts, source)
+    expected = ledger.account_turnover(t, dt.date(2018, 1, 1), dt.date(2018, 3, 31))
+    assert canonical(marts.turnover().collect()) == canonical(expected.collect())
+
+    wh = Warehouse.scratch(spark, "t")
+    source = jobs.stream_path(small_dir, "account_balance")
+    with monkeypatch.context() as m, pytest.raises(Exception, match="stopped"):
+        m.setattr(jobs, "breaks_of", stopped)
+        jobs.stream_balance_breaks_into(wh, source)
+    got = jobs.stream_balance_breaks_into(wh, source)
+    expected = jobs.breaks_of(read(spark, small_dir, "account_balance").withColumn("bucket", F.lit(0))).drop("bucket")
+    assert canonical(got.collect()) == canonical(expected.collect())

@@ -67,9 +67,10 @@ def test_run_audit_has_one_row_per_run(spark, small_dir):
         assert r.action and r.table
 
 
-def test_created_tables_fit_the_extracts(spark, small_dir):
-    rows = {r.table_name: r for r in ingest.create_warehouse_tables(spark, small_dir).collect()}
-    for name in ("ft_posting_f", "md_account_d", "deal_info", "account_balance"):
-        assert rows[name].columns == len(S.BY_NAME[name].columns)
-        assert rows[name].extract_rows == read(spark, small_dir, name).count()
-    assert rows["ft_posting_f"].partitioned_by == "oper_date"
+def test_every_declared_table_is_created(spark, small_dir):
+    rows = ingest.create_warehouse_tables(spark, small_dir).collect()
+    assert {r.table_name for r in rows} == set(S.BY_NAME)
+    assert {r.database.rsplit("_", 1)[-1] for r in rows} == {spec.layer for spec in S.BY_NAME.values()}
+    found = {(r.table_name, r.column_name): r for r in rows}
+    assert found["ft_posting_f", "credit_amount"].data_type == "decimal(23,8)"
+    assert found["ft_posting_f", "oper_date"].is_partition
