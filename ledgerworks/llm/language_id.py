@@ -20,7 +20,7 @@ from ledgerworks.llm.batches import map_texts
 from ledgerworks.llm.ngrams import hashed_ngrams, held_out, texts_of
 
 #: Documents per language that the centroids are learned from, at most. Every document gets a language.
-SAMPLE_ROWS = 1_500
+SAMPLE_ROWS = 700
 CLUSTERS = 4
 LENGTHS, BITS = (1, 2, 3), 13
 #: The share of a centroid's own texts that may lie beyond its distance.
