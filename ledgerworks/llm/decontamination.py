@@ -2,14 +2,16 @@
 
 Words become templates: numbers, names and units are replaced by typed
 placeholders, everything else by its bare lower-case form. Windows of five
-template words are hashed and joined with those of the benchmark. Where
-windows match, the values in their placeholders must map one to one onto a
+template words are hashed and joined with those of the benchmark. Names are
+known by their capitals, which a copy may have lost, so a window with names
+also gets a second hash in which they are plain words. Where windows match, the values in their placeholders must map one to one onto a
 single value each, as they do if somebody restated the question.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +28,15 @@ PLAIN_WORDS = 2
 #: Words that count as a unit right after a number.
 UNITS = frozenset("""% $ € £ ° mm cm m km inch inches feet miles mg g kg lb pounds ml l litres liters seconds minutes
     hours days weeks months years percent degrees dollars euros cents mph kmh""".split())
+#: Words that are no names when they start a sentence. Others may be, and count as names there too.
+OPENERS = frozenset("""a an the this that these those there here it its they their we our you your i my what which who
+    whom whose when where why how is are was were do does did can could will would should may must has have had if in on
+    at by for from of to with after before during while since until as and or but so then than because although however
+    each every all both some any no not yes one two three many most other another suppose assume given let find
+    calculate compute solve show prove explain write choose""".split())
 #: What a word can be; the low bits of its code.
-ENDS_SENTENCE, CAPITALISED, NUMBER, UNIT = 1, 2, 4, 8
-KINDS = 15
+ENDS_SENTENCE, CAPITALISED, NUMBER, UNIT, OPENER = 1, 2, 4, 8, 16
+KINDS = 31
 WORD_TABLE_SIZE = 300_000
 #: Bits of the filter that windows of documents must pass before the join.
 FILTER_BITS = 23
@@ -45,63 +53,100 @@ class WordCodes(dict):
         if bare or word in UNITS:
             kinds = (ENDS_SENTENCE * word.rstrip("\"')").endswith((".", "!", "?", ":"))
                      | CAPITALISED * (bare[:1].isupper() and bare[1:].islower())
-                     | NUMBER * any(map(str.isdigit, bare)) | UNIT * (word.lower().rstrip(".,;") in UNITS))
-            code = xxhash.xxh64_intdigest((bare or word).lower()) & 0x7FFFFFFFFFFFFFF0 | kinds
+                     | NUMBER * any(map(str.isdigit, bare)) | UNIT * (word.lower().rstrip(".,;") in UNITS)
+                     | OPENER * (bare.lower() in OPENERS))
+            code = xxhash.xxh64_intdigest((bare or word).lower()) & 0x7FFFFFFFFFFFFFE0 | kinds
         self[word] = code
         return code
 
 
-def windows(text: str) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarray]:
-    """Hashes of a text's template windows, their first words' places, all its words, and which are placeholders."""
-    words = text.split()
-    codes = np.fromiter(map(worker_table(WordCodes).__getitem__, words), np.int64, len(words))
-    if not codes.all():
-        words = [w for w, c in zip(words, codes.tolist(), strict=True) if c]
-        codes = codes[codes != 0]
-    if len(codes) < WINDOW_WORDS:
-        return np.empty(0, np.int64), np.empty(0, np.int64), words, np.empty(0, bool)
-    number = codes & NUMBER > 0
-    unit = (codes & UNIT > 0) & np.append(False, number[:-1]) & ~number
-    name = (codes & CAPITALISED > 0) & ~np.append(True, codes[:-1] & ENDS_SENTENCE > 0) & ~number & ~unit
-    slot = number | unit | name
-    symbols = np.where(slot, number + 2 * unit + 3 * name, codes & ~KINDS).astype(np.uint64)
-    count = len(codes) - WINDOW_WORDS + 1
-    hashes, plain = np.zeros(count, np.uint64), np.zeros(count, int)
+def window_hashes(symbols: np.ndarray) -> np.ndarray:
+    count = len(symbols) - WINDOW_WORDS + 1
+    hashes = np.zeros(count, np.uint64)
     for k in range(WINDOW_WORDS):
         hashes = (hashes ^ symbols[k:k + count]) * np.uint64(0x9E3779B97F4A7C15)
         hashes ^= hashes >> np.uint64(29)
-        plain += ~slot[k:k + count]
-    at = np.flatnonzero(plain >= PLAIN_WORDS)
-    return hashes.view(np.int64)[at], at, words, slot
+    return hashes.view(np.int64)
+
+
+def in_windows(flags: np.ndarray) -> np.ndarray:
+    """How many words of each window have a flag."""
+    sums = np.append(0, np.cumsum(flags))
+    return sums[WINDOW_WORDS:] - sums[:-WINDOW_WORDS]
+
+
+@dataclass
+class Windows:
+    """The template windows of a text, then those with names once more with the names as plain words."""
+    hashes: np.ndarray
+    #: The place of each window's first word.
+    at: np.ndarray
+    #: Whether names are plain words in it, and whether it has too few others to be a template.
+    literal: np.ndarray
+    dense: np.ndarray
+    #: All words of the text, and which of them are numbers or units, and names.
+    words: list[str]
+    value: np.ndarray
+    name: np.ndarray
+
+    @classmethod
+    def of(cls, text: str) -> Windows:
+        words = text.split()
+        codes = np.fromiter(map(worker_table(WordCodes).__getitem__, words), np.int64, len(words))
+        if not codes.all():
+            words = [w for w, c in zip(words, codes.tolist(), strict=True) if c]
+            codes = codes[codes != 0]
+        if len(codes) < WINDOW_WORDS:
+            none, never = np.empty(0, np.int64), np.empty(0, bool)
+            return cls(none, none, never, never, words, never, never)
+        number = codes & NUMBER > 0
+        unit = (codes & UNIT > 0) & np.append(False, number[:-1]) & ~number
+        value = number | unit
+        opener = (codes & OPENER > 0) & np.append(True, codes[:-1] & ENDS_SENTENCE > 0)
+        name = (codes & CAPITALISED > 0) & ~opener & ~value
+        plain = np.where(value, number + 2 * unit, codes & ~KINDS).astype(np.uint64)
+        names, others = in_windows(name), WINDOW_WORDS - in_windows(value)
+        template = np.flatnonzero(others - names >= PLAIN_WORDS)
+        literal = np.flatnonzero((names > 0) & (others >= PLAIN_WORDS))
+        return cls(np.append(window_hashes(np.where(name, np.uint64(3), plain))[template],
+                             window_hashes(plain)[literal]),
+                   np.append(template, literal), np.arange(len(template) + len(literal)) >= len(template),
+                   np.append(np.zeros(len(template), bool), (others - names < PLAIN_WORDS)[literal]), words, value, name)
+
+    def slots(self, k: int) -> list[str]:
+        """The values of a window's placeholders."""
+        slot = self.value if self.literal[k] else self.value | self.name
+        return [self.words[i] for i in range(self.at[k], self.at[k] + WINDOW_WORDS) if slot[i]]
 
 
 def template_windows(texts: DataFrame, key: str, wanted: np.ndarray | None = None) -> DataFrame:
-    """``key``, ``at``, ``hash`` and ``slots`` (the values of placeholders) of the template windows of ``text``.
+    """``key``, ``at``, ``hash``, ``dense`` and ``slots`` (the values of placeholders) of the windows of ``text``.
 
     ``wanted`` is a bit map over the low bits of hashes; other windows are left out.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                rows, starts, found, slots = [], [], [], []
+                rows, starts, found, dense, slots = [], [], [], [], []
                 for row, text in enumerate(pc.fill_null(part["text"], "").to_pylist()):
-                    hashes, at, words, slot = windows(text)
+                    own = Windows.of(text)
+                    passed = np.arange(len(own.hashes))
                     if wanted is not None:
-                        low = hashes & ((1 << FILTER_BITS) - 1)
-                        passed = wanted[low >> 3] >> (low & 7) & 1 > 0
-                        hashes, at = hashes[passed], at[passed]
-                    rows += [row] * len(at)
-                    starts += at.tolist()
-                    found.append(hashes)
-                    slots += [[words[i] for i in range(a, a + WINDOW_WORDS) if slot[i]] for a in at.tolist()]
+                        low = own.hashes & ((1 << FILTER_BITS) - 1)
+                        passed = np.flatnonzero(wanted[low >> 3] >> (low & 7) & 1)
+                    rows += [row] * len(passed)
+                    starts += own.at[passed].tolist()
+                    found.append(own.hashes[passed])
+                    dense += own.dense[passed].tolist()
+                    slots += map(own.slots, passed.tolist())
                 yield pa.RecordBatch.from_pydict({
                     key: part[key].take(pa.array(rows, pa.int64())), "at": pa.array(starts, pa.int64()),
                     "hash": pa.array(np.concatenate(found) if found else [], pa.int64()),
-                    "slots": pa.array(slots, pa.list_(pa.string()))})
+                    "dense": pa.array(dense, pa.bool_()), "slots": pa.array(slots, pa.list_(pa.string()))})
 
     kind = texts.schema[key].dataType.simpleString()
     return texts.select(key, F.col("text").cast("string")).mapInArrow(
-        run, f"{key} {kind}, at long, hash long, slots array<string>")
+        run, f"{key} {kind}, at long, hash long, dense boolean, slots array<string>")
 
 
 def bit_map(hashes: DataFrame) -> np.ndarray:
@@ -120,26 +165,32 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, similarity: floa
 
     ``share`` is the part of the item's windows that the document has, at
     least ``similarity``; ``verbatim`` says that all values are the same too.
+    Windows with hardly any words beside numbers and names can't be found with
+    other names, so they are left out where the share is larger without them.
     Null texts hold nothing. Items of fewer than five words, or with hardly
-    any words beside numbers and names, have no windows and are never found.
+    any words beside numbers, have no windows and are never found.
     """
     items = template_windows(benchmark, "item_id").cache()
-    sizes = items.groupBy("item_id").agg(F.count_distinct("at").alias("size"))
-    asked = items.select("item_id", F.col("at").alias("item_at"), "hash", F.col("slots").alias("item_slots")).distinct()
-    met = template_windows(documents, "doc_id", bit_map(items)).join(asked, "hash")
+    sizes = items.groupBy("item_id").agg(
+        F.count_distinct("at").alias("size"), F.count_distinct(F.when(~F.col("dense"), F.col("at"))).alias("templates"))
+    asked = items.select("item_id", F.col("at").alias("item_at"), "hash", "dense",
+                         F.col("slots").alias("item_slots")).distinct()
+    met = template_windows(documents, "doc_id", bit_map(items)).drop("dense").join(asked, "hash")
     # A copy of an item keeps its words at the same distance; each copy may have values of its own.
     copy = ["doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("start")]
     values = F.transform("item_slots", lambda v, i: F.struct(v.alias("item"), F.get("slots", i).alias("document")))
-    copies = met.groupBy(*copy).agg(F.collect_set("item_at").alias("places"),
+    copies = met.groupBy(*copy).agg(F.collect_set(F.struct("item_at", "dense")).alias("places"),
                                     F.array_distinct(F.flatten(F.collect_set(values))).alias("values"))
 
     def one_to_one(side: str):
         return F.size(F.array_distinct(F.transform("values", lambda v: v[side]))) == F.size("values")
 
     return (copies.where(one_to_one("item") & one_to_one("document")).groupBy("doc_id", "item_id")
-            .agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("found"),
+            .agg(F.array_distinct(F.flatten(F.collect_set("places"))).alias("found"),
                  F.bool_or(F.forall("values", lambda v: v["item"] == v["document"])).alias("verbatim"))
-            .join(sizes, "item_id").withColumn("share", F.col("found") / F.col("size"))
+            .join(sizes, "item_id").withColumn("share", F.greatest(
+                F.size("found") / F.col("size"),
+                F.size(F.filter("found", lambda p: ~p["dense"])) / F.nullif("templates", F.lit(0))))
             .where(F.col("share") >= similarity).select("doc_id", "item_id", "share", "verbatim"))
 
 
