@@ -4,12 +4,14 @@ Words become templates: numbers, names and units are replaced by typed
 placeholders, everything else by its bare lower-case form. Windows of five
 template words are hashed and joined with those of the benchmark. Names are
 known by their capitals, which a copy may have lost, so a window with names
-also gets a second hash in which they are plain words. Where windows match, the values in their placeholders must map one to one onto a
-single value each, as they do if somebody restated the question.
+also gets a second hash in which they are plain words. Numbers and units may
+take any value in a copy. A name must keep to one, as it does if somebody
+restated the question; windows in which it has another one don't count.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerworks.llm.batches import slices, worker_table
@@ -34,10 +36,14 @@ OPENERS = frozenset("""a an the this that these those there here it its they the
     at by for from of to with after before during while since until as and or but so then than because although however
     each every all both some any no not yes one two three many most other another suppose assume given let find
     calculate compute solve show prove explain write choose""".split())
+#: What may stand around a word without being part of its value; signs and currencies are part of it.
+BEFORE, AFTER = "\"'([{<*_“”„‘’«»¿¡", "\"')]}>*_“”‘’«».,;:!?…"
 #: What a word can be; the low bits of its code.
 ENDS_SENTENCE, CAPITALISED, NUMBER, UNIT, OPENER = 1, 2, 4, 8, 16
 KINDS = 31
 WORD_TABLE_SIZE = 300_000
+#: Placeholders, in the low bits of their values.
+NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = 1, 2, 3
 #: Bits of the filter that windows of documents must pass before the join.
 FILTER_BITS = 23
 
@@ -48,14 +54,15 @@ class WordCodes(dict):
     def __missing__(self, word: str) -> int:
         if len(self) >= WORD_TABLE_SIZE:
             self.clear()
-        bare = "".join(filter(str.isalnum, word))
+        bare, value = "".join(filter(str.isalnum, word)), word.lower().lstrip(BEFORE).rstrip(AFTER)
         code = 0
-        if bare or word in UNITS:
+        if bare or value in UNITS:
             kinds = (ENDS_SENTENCE * word.rstrip("\"')").endswith((".", "!", "?", ":"))
                      | CAPITALISED * (bare[:1].isupper() and bare[1:].islower())
-                     | NUMBER * any(map(str.isdigit, bare)) | UNIT * (word.lower().rstrip(".,;") in UNITS)
+                     | NUMBER * any(map(str.isdigit, bare)) | UNIT * (value in UNITS)
                      | OPENER * (bare.lower() in OPENERS))
-            code = xxhash.xxh64_intdigest((bare or word).lower()) & 0x7FFFFFFFFFFFFFE0 | kinds
+            # The point in 1.5 matters, as numbers are only compared by value.
+            code = xxhash.xxh64_intdigest(value if kinds & NUMBER or not bare else bare.lower()) & 0x7FFFFFFFFFFFFFE0 | kinds
         self[word] = code
         return code
 
@@ -84,43 +91,41 @@ class Windows:
     #: Whether names are plain words in it, and whether it has too few others to be a template.
     literal: np.ndarray
     dense: np.ndarray
-    #: All words of the text, and which of them are numbers or units, and names.
-    words: list[str]
-    value: np.ndarray
-    name: np.ndarray
+    #: For each word of the text its value and kind as a placeholder, or zero; once with names and once without.
+    slots: tuple[np.ndarray, np.ndarray]
 
     @classmethod
     def of(cls, text: str) -> Windows:
         words = text.split()
         codes = np.fromiter(map(worker_table(WordCodes).__getitem__, words), np.int64, len(words))
-        if not codes.all():
-            words = [w for w, c in zip(words, codes.tolist(), strict=True) if c]
-            codes = codes[codes != 0]
+        codes = codes[codes != 0]
         if len(codes) < WINDOW_WORDS:
             none, never = np.empty(0, np.int64), np.empty(0, bool)
-            return cls(none, none, never, never, words, never, never)
+            return cls(none, none, never, never, (none, none))
         number = codes & NUMBER > 0
         unit = (codes & UNIT > 0) & np.append(False, number[:-1]) & ~number
         value = number | unit
         opener = (codes & OPENER > 0) & np.append(True, codes[:-1] & ENDS_SENTENCE > 0)
         name = (codes & CAPITALISED > 0) & ~opener & ~value
-        plain = np.where(value, number + 2 * unit, codes & ~KINDS).astype(np.uint64)
+        values, kind = codes & ~KINDS, NUMBER_SLOT * number + UNIT_SLOT * unit
+        plain = np.where(value, kind, values).astype(np.uint64)
         names, others = in_windows(name), WINDOW_WORDS - in_windows(value)
         template = np.flatnonzero(others - names >= PLAIN_WORDS)
         literal = np.flatnonzero((names > 0) & (others >= PLAIN_WORDS))
-        return cls(np.append(window_hashes(np.where(name, np.uint64(3), plain))[template],
+        return cls(np.append(window_hashes(np.where(name, np.uint64(NAME_SLOT), plain))[template],
                              window_hashes(plain)[literal]),
                    np.append(template, literal), np.arange(len(template) + len(literal)) >= len(template),
-                   np.append(np.zeros(len(template), bool), (others - names < PLAIN_WORDS)[literal]), words, value, name)
+                   np.append(np.zeros(len(template), bool), (others - names < PLAIN_WORDS)[literal]),
+                   (np.where(value | name, values | kind + NAME_SLOT * name, 0), np.where(value, values | kind, 0)))
 
-    def slots(self, k: int) -> list[str]:
-        """The values of a window's placeholders."""
-        slot = self.value if self.literal[k] else self.value | self.name
-        return [self.words[i] for i in range(self.at[k], self.at[k] + WINDOW_WORDS) if slot[i]]
+    def slots_of(self, k: int) -> list[int]:
+        """The placeholders of a window, in order."""
+        own = self.slots[int(self.literal[k])][self.at[k]:self.at[k] + WINDOW_WORDS]
+        return own[own != 0].tolist()
 
 
 def template_windows(texts: DataFrame, key: str, wanted: np.ndarray | None = None) -> DataFrame:
-    """``key``, ``at``, ``hash``, ``dense`` and ``slots`` (the values of placeholders) of the windows of ``text``.
+    """``key``, ``at``, ``hash``, ``dense`` and ``slots`` (hashed values of placeholders) of the windows of ``text``.
 
     ``wanted`` is a bit map over the low bits of hashes; other windows are left out.
     """
@@ -138,15 +143,15 @@ def template_windows(texts: DataFrame, key: str, wanted: np.ndarray | None = Non
                     starts += own.at[passed].tolist()
                     found.append(own.hashes[passed])
                     dense += own.dense[passed].tolist()
-                    slots += map(own.slots, passed.tolist())
+                    slots += map(own.slots_of, passed.tolist())
                 yield pa.RecordBatch.from_pydict({
                     key: part[key].take(pa.array(rows, pa.int64())), "at": pa.array(starts, pa.int64()),
                     "hash": pa.array(np.concatenate(found) if found else [], pa.int64()),
-                    "dense": pa.array(dense, pa.bool_()), "slots": pa.array(slots, pa.list_(pa.string()))})
+                    "dense": pa.array(dense, pa.bool_()), "slots": pa.array(slots, pa.list_(pa.int64()))})
 
     kind = texts.schema[key].dataType.simpleString()
     return texts.select(key, F.col("text").cast("string")).mapInArrow(
-        run, f"{key} {kind}, at long, hash long, dense boolean, slots array<string>")
+        run, f"{key} {kind}, at long, hash long, dense boolean, slots array<long>")
 
 
 def bit_map(hashes: DataFrame) -> np.ndarray:
@@ -160,11 +165,23 @@ def bit_map(hashes: DataFrame) -> np.ndarray:
     return out
 
 
+def consistent(windows: list[Row]) -> list[Row]:
+    """The places of those windows of a copy in which every name has the value that it has most often there."""
+    votes = defaultdict(Counter)
+    named = [(w, [(i, d) for i, d in zip(w.item_slots, w.slots, strict=True) if i & KINDS == NAME_SLOT]) for w in windows]
+    for _, names in named:
+        for item, document in names:
+            votes[item][document] += 1
+    usual = {item: max(found, key=lambda d: (found[d], d)) for item, found in votes.items()}
+    return [w.place for w, names in named if all(usual[i] == d for i, d in names)]
+
+
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id`` and ``item_id`` of documents that hold a benchmark item, or the same question with other values.
 
     ``share`` is the part of the item's windows that the document has, at
-    least ``similarity``; ``verbatim`` says that all values are the same too.
+    least ``similarity``; ``verbatim`` says that all values are the same too,
+    whatever their case and the punctuation around them.
     Windows with hardly any words beside numbers and names can't be found with
     other names, so they are left out where the share is larger without them.
     Null texts hold nothing. Items of fewer than five words, or with hardly
@@ -178,16 +195,23 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, similarity: floa
     met = template_windows(documents, "doc_id", bit_map(items)).drop("dense").join(asked, "hash")
     # A copy of an item keeps its words at the same distance; each copy may have values of its own.
     copy = ["doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("start")]
-    values = F.transform("item_slots", lambda v, i: F.struct(v.alias("item"), F.get("slots", i).alias("document")))
-    copies = met.groupBy(*copy).agg(F.collect_set(F.struct("item_at", "dense")).alias("places"),
-                                    F.array_distinct(F.flatten(F.collect_set(values))).alias("values"))
+    place, same = F.struct("item_at", "dense"), F.col("slots") == F.col("item_slots")
+
+    def names(slots: str):
+        return F.filter(slots, lambda v: v.bitwiseAND(KINDS) == NAME_SLOT)
+
+    renamed = names("slots") != names("item_slots")
+    copies = met.groupBy(*copy).agg(
+        F.collect_set(F.when(~renamed, place)).alias("kept"), F.collect_set(F.when(same, place)).alias("same"),
+        F.collect_set(F.when(renamed, F.struct(place.alias("place"), "item_slots", "slots"))).alias("renamed"))
+    others = F.udf(consistent, copies.schema["kept"].dataType, useArrow=False)("renamed")
 
-    def one_to_one(side: str):
-        return F.size(F.array_distinct(F.transform("values", lambda v: v[side]))) == F.size("values")
+    def all_of(places: str):
+        return F.array_distinct(F.flatten(F.collect_set(places)))
 
-    return (copies.where(one_to_one("item") & one_to_one("document")).groupBy("doc_id", "item_id")
-            .agg(F.array_distinct(F.flatten(F.collect_set("places"))).alias("found"),
-                 F.bool_or(F.forall("values", lambda v: v["item"] == v["document"])).alias("verbatim"))
+    return (copies.withColumn("found", F.concat("kept", others)).groupBy("doc_id", "item_id")
+            .agg(all_of("found").alias("found"), all_of("same").alias("same"))
+            .withColumn("verbatim", F.size("same") == F.size("found"))
             .join(sizes, "item_id").withColumn("share", F.greatest(
                 F.size("found") / F.col("size"),
                 F.size(F.filter("found", lambda p: ~p["dense"])) / F.nullif("templates", F.lit(0))))
