@@ -105,6 +105,13 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
 
 def one_of_each_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
                       max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """The documents, all columns kept, that have the smallest id of their group. Rows that share that id all stay."""
-    kept = near_duplicate_groups(documents, shingle_words, max_distance).where("doc_id = component_id")
-    return documents.join(kept.select("doc_id").distinct(), "doc_id", "left_semi")
+    """The documents, all columns kept, without near copies: one row of each group stays, that with the smallest id.
+
+    Rows may share an id or have none; those without one stay only if no row of their group has an id.
+    """
+    # Rows are told apart by a number of their own. It is written down, since a second reading could number them anew.
+    rows = checkpointed(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")))
+    key = F.struct(F.col("document.doc_id").isNull().alias("without_id"), "document.doc_id", "row")
+    groups = near_duplicate_groups(rows.select(key.alias("doc_id"), "document.text"), shingle_words, max_distance)
+    kept = groups.where("doc_id = component_id").select("doc_id.row")
+    return rows.join(kept, "row", "left_semi").select("document.*")
