@@ -14,7 +14,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerworks.llm.batches import map_texts, worker_table
@@ -95,10 +95,14 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     """
     marked = checkpointed(fingerprints(documents, shingle_words))
     distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = components(links(distinct, max_distance))
-    group = F.coalesce("root", "fingerprint")
-    named = (distinct.join(roots, F.col("fingerprint") == F.col("node"), "left")
-             .select("fingerprint", F.min("first_id").over(Window.partitionBy(group)).alias("component_id")))
+    found = components(links(distinct, max_distance))
+    roots = found.unionAll(found.select(F.col("root").alias("node"), "root").distinct())
+    # Written down, so that the join with it reads both sides from a shuffle: only then is a huge group split up.
+    least = checkpointed(distinct.join(roots, F.col("fingerprint") == F.col("node")).groupBy("root")
+                         .agg(F.min("first_id").alias("least_id")))
+    linked = roots.join(least, "root").select("node", "least_id")
+    named = (distinct.join(linked, F.col("fingerprint") == F.col("node"), "left")
+             .select("fingerprint", F.coalesce("least_id", "first_id").alias("component_id")))
     return marked.join(named, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
