@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerworks.llm.dataset_manifest import tamper_report
 from ledgerworks.llm.decontamination import benchmark_leaks
 from ledgerworks.llm.language_id import languages
 from ledgerworks.llm.near_duplicates import near_duplicate_groups
@@ -71,3 +72,8 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document."""
     return languages(table(spark, folder, "documents"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A proof for every document that it belongs to the data set, tried on documents of which some were changed."""
+    return tamper_report(table(spark, folder, "documents"))
