@@ -155,15 +155,12 @@ def manifest(documents: DataFrame, claimed: Column | None = None) -> DataFrame:
         "doc_id", F.col("digest").alias("leaf"), "subroot", "root", "proof", "claimed")
 
 
-def tamper_report(documents: DataFrame) -> DataFrame:
-    """Every document's place in the tree, and whether its proof still leads to the root.
+def proof_report(documents: DataFrame, claimed: Column | None = None) -> DataFrame:
+    """Every document's place in the tree, and whether the proof leads from its ``claimed`` digest to the root.
 
-    To show that a changed document fails, every fifth one or so, chosen by the
-    checksum of its id, is checked with its text in lower case.
+    ``claimed`` defaults to the document's own digest; see ``leaf_digest`` for
+    that of a changed copy, which must not be verified.
     """
-    chosen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    claimed = leaf_digest(text=F.when(chosen, lowered).otherwise(F.col("text")))
     siblings = F.transform("proof", lambda beside: F.concat(beside["left"], beside["right"]))
     return (manifest(documents, claimed)
             .select("doc_id", "leaf", "subroot", "root", hashed(joined(siblings)).alias("proof_sha256"),

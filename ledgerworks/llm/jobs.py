@@ -6,12 +6,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerworks.llm.dataset_manifest import tamper_report
+from ledgerworks.llm.dataset_manifest import proof_report
 from ledgerworks.llm.decontamination import benchmark_leaks
 from ledgerworks.llm.language_id import languages
 from ledgerworks.llm.main_text import main_texts
 from ledgerworks.llm.near_duplicates import near_duplicate_groups
 from ledgerworks.llm.packing import packing_report
+from ledgerworks.llm.prefix_trie import prefix_trie
 from ledgerworks.llm.quality_classifier import quality_scores
 from ledgerworks.llm.quality_rules import quality_verdicts
 from ledgerworks.llm.secret_scan import secret_report
@@ -76,10 +77,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """A proof for every document that it belongs to the data set, tried on documents of which some were changed."""
-    return tamper_report(table(spark, folder, "documents"))
+    """A proof for every document that it belongs to the data set."""
+    return proof_report(table(spark, folder, "documents"))
 
 
 def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page, without what surrounds it."""
     return main_texts(table(spark, folder, "pages"))
+
+
+def shared_beginnings(spark: SparkSession, folder: str) -> DataFrame:
+    """The beginnings that conversations share."""
+    return prefix_trie(table(spark, folder, "conversations"))

@@ -69,6 +69,8 @@ s1/1 *a9/9 *a30/16 *a2/0
 *a5/3 *a6/4
 *-5/0 *-40/0 *-38/0
 *-30/0
+-2/2 -2/2 *-60/0 -2/2 -1/1
+-1/1 *-28/2 -1/1 -1/1
 *-6/0 *-2/0 *-9/0
 -1/1 -1/1 -1/1 -5/2
 """

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import hashlib
-import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerworks.llm.dataset_manifest import manifest, tamper_report
+from ledgerworks.llm.dataset_manifest import leaf_digest, manifest, proof_report
 
 SCHEMA = "doc_id long, source string, lang string, n_chars long, text string, digest string"
 
@@ -50,7 +50,10 @@ def rows():
 
 
 def test_proofs_match_a_plain_tree(spark, rows):
-    found = {r.doc_id: r for r in tamper_report(spark.createDataFrame(rows, SCHEMA).repartition(5)).collect()}
+    """Every fifth document is tried with a changed text, which must not be verified."""
+    changed = leaf_digest(text=F.when(F.col("doc_id") % 5 == 0, F.lower("text")).otherwise(F.col("text")))
+    documents = spark.createDataFrame(rows, SCHEMA).repartition(5)
+    found = {r.doc_id: r for r in proof_report(documents, changed).collect()}
     assert len(found) == len(rows)
     sources = sorted({r[1] for r in rows}, key=lambda s: (s is not None, (s or "").encode()))
     members = {s: sorted(r for r in rows if r[1] == s) for s in sources}
@@ -60,8 +63,8 @@ def test_proofs_match_a_plain_tree(spark, rows):
         for at, row in enumerate(members[source]):
             beside = path(trees[source], at) + path(top, place)
             text = row[4]
-            if text and zlib.crc32(str(row[0]).encode()) % 5 == 0:
-                text = text.replace("T", "t").replace("B", "b")
+            if text and row[0] % 5 == 0:
+                text = text.lower()
             folded = leaf((*row[:4], text))
             for left, right in beside:
                 folded = digest(left + folded + right)
@@ -73,6 +76,6 @@ def test_odd_tables(spark):
     """Repeated rows are leaves of their own, a lone leaf is the root, and an empty table has no root."""
     one = spark.createDataFrame([(None, None, None, None, None, None)], SCHEMA)
     assert [(r.leaf, r.root, r.proof) for r in manifest(one).collect()] == [(digest("-----"), digest("-----"), [])]
-    twice = tamper_report(one.unionAll(one)).collect()
+    twice = proof_report(one.unionAll(one)).collect()
     assert [(r.doc_id, r.root, r.verified) for r in twice] == [(None, digest(digest("-----") * 2), True)] * 2
     assert manifest(one.limit(0)).count() == 0
