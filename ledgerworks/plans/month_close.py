@@ -105,13 +105,16 @@ class LedgerMarts:
             days.update(days_between(lo, hi))
         return days
 
-    def month_close(self, report_date, seed_date=None) -> DataFrame:
+    def month_close(self, report_date, seed_date=None, days_per_step: int | None = None) -> DataFrame:
         """Seed, daily turnover and balances of the period, then Form 101.
 
         After a close that stopped part-way, the steps it finished (per the
         run log) are not redone; the balance chain restarts at its first
         unfinished day. Any other close computes the whole period anew, with
         the postings that have arrived since.
+
+        Balances are one step, the quickest way. ``days_per_step`` cuts them
+        into several, so that a close that stops loses less.
         Returns the report period's rows.
         """
         frm, to = report_period(report_date)
@@ -128,7 +131,9 @@ class LedgerMarts:
             first_open = next((d for d in period if d not in done_bal), None)
             if todo and (first_open is None or todo[0] < first_open):
                 first_open = todo[0]
-            if first_open is not None:
-                self.fill_balances(first_open, to)
+            open_days = [d for d in period if first_open is not None and d >= first_open]
+            for at in range(0, len(open_days), days_per_step or len(period)):
+                step = open_days[at:at + (days_per_step or len(period))]
+                self.fill_balances(step[0], step[-1])
             self.fill_form_101(report_date)
         return self.report().where((F.col("from_date") == lit_date(frm)) & (F.col("to_date") == lit_date(to)))

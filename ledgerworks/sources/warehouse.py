@@ -9,9 +9,10 @@ DataFrame and writes it with one of these policies:
 * ``replace_slices`` - rewrite whole partitions (a day or a report period)
   with dynamic partition overwrite: a failed write leaves the old slices in
   place, and requested slices that came out empty are cleared;
-* ``full_refresh`` / ``upsert`` - the new state is checkpointed to the shared
-  checkpoint folder first (so it never reads the table it overwrites and
-  survives lost executors), then written in one overwrite.
+* ``full_refresh`` / ``upsert`` - the new state becomes a new version of the
+  table, in a folder of its own. The catalog is pointed to it once it is
+  complete, so a writer that stops at any moment leaves a whole table behind,
+  and running readers keep the version they began with.
 
 Each job run appends a start and an end event to ``logs.log_table``.
 """
@@ -19,8 +20,9 @@ Each job run appends a start and an end event to ``logs.log_table``.
 from __future__ import annotations
 
 import contextlib
-import functools
 import datetime as dt
+import functools
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 
@@ -114,8 +116,19 @@ class Warehouse:
         spec = self.specs[spec] if isinstance(spec, str) else spec
         return f"`{self.database(spec.layer)}`.`{spec.name}`"
 
-    def location(self, spec: TableSpec) -> str:
-        return f"{self.root}/{spec.layer}/{spec.name}"
+    def location(self, spec: TableSpec, version: int = 0) -> str:
+        """The folder of a table's version; the first has no number."""
+        return f"{self.root}/{spec.layer}/{spec.name}" + (f".v{version:06d}" if version else "")
+
+    def versions(self, spec: TableSpec, complete: bool = True) -> list[int]:
+        """Versions that replaced the table since its first one, oldest first.
+
+        A version counts as complete once Spark has marked its write as successful.
+        """
+        pattern = f"{self.location(spec)}.v*" + ("/_SUCCESS" if complete else "")
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
+        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path) or []
+        return sorted(int(re.findall(r"\.v(\d+)", f.getPath().toString())[-1]) for f in found)
 
     def table(self, spec: TableSpec | str) -> DataFrame:
         """The stored rows, columns in declared order (the table is created if missing)."""
@@ -155,7 +168,7 @@ class Warehouse:
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
             part = f" PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(spec)} ({cols}) USING parquet{part} "
-                           f"LOCATION '{self.location(spec)}'")
+                           f"LOCATION '{self.location(spec, max(self.versions(spec), default=0))}'")
             if spec.partition_by:
                 self._recover_partitions(spec)
             self._ready.add(spec.name)
@@ -248,22 +261,32 @@ class Warehouse:
         """Stored partition values, cut to their first ``depth`` columns."""
         return {p[:depth] for p in self.partitions(spec)}
 
-    def read_back(self, spec: TableSpec | str) -> DataFrame:
-        return self.table(spec)
-
     def full_refresh(self, spec: TableSpec, df: DataFrame) -> DataFrame:
-        """Replace all rows, keeping the declared schema; the new state is staged first."""
-        rows = self.staged(self._ordered(spec, df))
-        with _session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "static"):
-            rows.write.insertInto(self.name(spec), overwrite=True)
-        return rows
+        """Replace all rows by those of ``df``, which may be computed from the table itself; returns them as stored.
+
+        The rows are written once, as a new version. Earlier versions stay for
+        readers that still use them, until the operator's retention policy
+        clears them. Two writers at a time can't both make the next version:
+        the slower one fails and leaves the table to the other.
+        """
+        if spec.partition_by:
+            return self.replace_slices(spec, df, self.partitions(self.ensure(spec)))
+        rows = self._ordered(spec, df)
+        folder = self.location(spec, max(self.versions(spec, complete=False), default=0) + 1)
+        rows.write.mode("errorifexists").parquet(folder)
+        self._switch(spec, folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
+    def _switch(self, spec: TableSpec, folder: str) -> None:
+        """Point the catalog to a complete version; the only step that readers notice."""
+        self.spark.sql(f"ALTER TABLE {self.name(spec)} SET LOCATION '{folder}'")
 
     def upsert(self, spec: TableSpec, batch: DataFrame) -> DataFrame:
         """Insert batch rows; a batch row replaces every column of the stored row with its key.
 
         When the table is partitioned by part of its key, only the partitions
         the batch touches are read and rewritten (a daily snapshot rewrites
-        one day); otherwise the whole new state replaces the table.
+        one day); otherwise the new state becomes the table's next version.
         """
         keys = list(spec.key)
         if spec.partition_by and set(spec.partition_by) <= set(keys):
@@ -291,17 +314,9 @@ class Warehouse:
                    slice_start=None, slice_end=None) -> Iterator[str]:
         """Log a start event, run the block, then log an end event (only on success).
 
-        The end events double as a progress journal: a restarted job asks
-        ``completed_slices`` which ranges a previous run finished.
+        The end events double as a progress journal for jobs that are restarted.
         """
         run_id = uuid.uuid4().hex
         self.log_event(run_id, "start", action, table, query_text, slice_start, slice_end)
         yield run_id
         self.log_event(run_id, "end", action, table, query_text, slice_start, slice_end)
-
-    def completed_ranges(self, action: str, table: str) -> list[tuple]:
-        """(slice_start, slice_end) of every finished run of ``action`` on ``table``."""
-        log = self.table(LOG_TABLE)
-        done = log.where((F.col("event") == "end") & (F.col("action") == action) & (F.col("table") == table))
-        return [tuple(r) for r in done.select("slice_start", "slice_end").distinct().collect()]
-

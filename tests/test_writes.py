@@ -43,7 +43,7 @@ def test_failed_rewrite_keeps_previous_slice(spark, small_dir):
     assert canonical(marts.turnover().collect()) == before
 
 
-def test_month_close_is_idempotent_and_resumes(spark, small_dir):
+def test_month_close_is_idempotent_and_resumes(spark, small_dir, monkeypatch):
     marts = open_marts(spark, small_dir)
     report = canonical(marts.month_close(D(2018, 2, 1)).collect())
     turnover, balances = canonical(marts.turnover().collect()), canonical(marts.balances().collect())
@@ -52,15 +52,26 @@ def test_month_close_is_idempotent_and_resumes(spark, small_dir):
     assert canonical(marts.turnover().collect()) == turnover
     assert canonical(marts.balances().collect()) == balances
 
+
+    # A close whose writer stops in the middle of 10 January, with some rows of that day stored (made up for the test).
     other = open_marts(spark, small_dir)
-    other.fill_opening_balances(D(2017, 12, 31))
-    other.fill_turnover(D(2018, 1, 1), D(2018, 1, 31))
-    other.fill_balances(D(2018, 1, 1), D(2018, 1, 9))
-    half = (other.balances().where(F.col("on_date") == D(2018, 1, 9)).limit(3)
-            .withColumn("on_date", F.lit(D(2018, 1, 10))))
-    other.wh.append(S.DM_ACCOUNT_BALANCE_F, other.wh.staged(half))
+    write = other.wh.replace_slices
+
+    def stopping(spec, rows, slices):
+        if spec is S.DM_ACCOUNT_BALANCE_F and (D(2018, 1, 10),) in slices:
+            other.wh.append(spec, other.wh.staged(rows.where(F.col("on_date") == D(2018, 1, 10)).limit(3)))
+            raise InterruptedError("stopped")
+        return write(spec, rows, slices)
+
+    monkeypatch.setattr(other.wh, "replace_slices", stopping)
+    with pytest.raises(InterruptedError):
+        other.month_close(D(2018, 2, 1), days_per_step=9)
+    monkeypatch.undo()
+    before = {r.id for r in other.wh.table(S.LOG_TABLE).collect()}
     assert canonical(other.month_close(D(2018, 2, 1)).collect()) == report
     assert canonical(other.balances().collect()) == balances
+    steps = {(r.query_text, r.slice_start) for r in other.wh.table(S.LOG_TABLE).collect() if r.id not in before}
+    assert steps == {("month close", D(2018, 1, 1)), ("account balances", D(2018, 1, 10)), ("form 101", D(2018, 1, 1))}
 
 
 def test_upsert_overwrites_every_column_with_nulls(spark):
@@ -76,6 +87,40 @@ def test_upsert_overwrites_every_column_with_nulls(spark):
     assert got == {1: (D(2018, 6, 30), "П", None), 2: (D(2018, 12, 31), "П", "1")}
 
 
+def test_replacement_that_stops_leaves_the_old_table(spark, monkeypatch):
+    """Errors made up for the test: in the middle of the rows, and between a complete version and the switch to it."""
+    def rows(*keys):
+        return spark.createDataFrame([(k, None, None) for k in keys], "client_rk long, client_name string, inn string") \
+            .select("client_rk", F.lit(None).cast("date").alias("effective_from_date"),
+                    F.lit(None).cast("date").alias("effective_to_date"), "client_name",
+                    F.lit("FL").alias("client_type_cd"), "inn", F.lit(1).cast("long").alias("department_rk"))
+
+    def stored(warehouse):
+        return sorted(r.client_rk for r in warehouse.table(S.CLIENT).collect())
+
+    wh = Warehouse.scratch(spark, "t")
+    wh.full_refresh(S.CLIENT, rows(1, 2))
+    half = rows(3, 4).withColumn("inn", F.when(F.col("client_rk") == 4, F.raise_error(F.lit("stop"))))
+    with pytest.raises(Exception, match="stop"):
+        wh.full_refresh(S.CLIENT, half)
+    assert stored(wh) == [1, 2]
+    assert stored(Warehouse(spark, wh.root, "reopened_a_")) == [1, 2]
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(wh, "_switch", stop)
+        with pytest.raises(InterruptedError):
+            wh.full_refresh(S.CLIENT, rows(5))
+    assert stored(wh) == [1, 2]
+    reader = wh.table(S.CLIENT)
+    wh.full_refresh(S.CLIENT, wh.table(S.CLIENT).unionByName(rows(6)))  # reads what it replaces
+    wh.append(S.CLIENT, rows(7))
+    assert stored(wh) == [1, 2, 6, 7] and reader.count() == 2
+    assert stored(Warehouse(spark, wh.root, "reopened_b_")) == [1, 2, 6, 7]
+
+
 def test_constraint_violation_writes_nothing(spark):
     wh = Warehouse.scratch(spark, "t")
     good = (D(2018, 1, 1), D(2018, 12, 31), 1, "30102810000000000001", "А", 810, "810")
