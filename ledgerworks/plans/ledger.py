@@ -63,7 +63,11 @@ def account_currency(keys: DataFrame, balances: DataFrame, accounts: DataFrame)
 
 def account_turnover(t: LedgerTables, start, end) -> DataFrame:
     """Daily turnover mart rows for every day of [start, end] with a posting leg."""
-    native = native_turnover(t.postings, start, end)
+    return turnover_rows(native_turnover(t.postings, start, end), t, start, end)
+
+
+def turnover_rows(native: DataFrame, t: LedgerTables, start, end) -> DataFrame:
+    """Turnover mart rows from sums in account currency: converted, and without accounts of unknown currency."""
     with_currency = account_currency(native, t.balances, t.accounts)
     rates = rate_calendar(t.rates, start, end)
     joined = with_currency.join(rates, ["currency_rk", "on_date"], "left")

@@ -90,6 +90,15 @@ def form_101(ledger: DataFrame, accounts: DataFrame, balances: DataFrame, turnov
         *[money(F.coalesce(F.col(c), F.lit(0))).alias(c) for c in value_cols])
 
 
+def rows_of_accounts(ledger: DataFrame, accounts: DataFrame, day) -> DataFrame:
+    """The report row that holds each account in a period ending on ``day``; accounts that no row holds are absent."""
+    led = ledger_versions_on(ledger, day).select("ledger_account")
+    acc = account_versions_on(accounts, day).select("account_rk", F.col("char_type").alias("characteristic"),
+                                                    ledger_prefix(F.col("account_number")).alias("ledger_account"))
+    return acc.join(led, "ledger_account").select(
+        "account_rk", F.lpad(F.col("ledger_account").cast("string"), 5, "0").alias("ledger_account"), "characteristic")
+
+
 def form_101_periods(ledger: DataFrame, accounts: DataFrame, balances: DataFrame, turnover: DataFrame,
                      report_dates) -> DataFrame:
     """Form 101 for several report dates, one independent period each."""
