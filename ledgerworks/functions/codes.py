@@ -32,5 +32,5 @@ def ledger_prefix(account_number: Column) -> Column:
 
 
 def normalize_code(code: Column) -> Column:
-    """Text code with a float artefact removed: '643.0' becomes '643'; NULL stays."""
-    return F.regexp_replace(F.trim(code.cast("string")), r"\.0+$", "")
+    """A text code without the tail of a number format: '036.0' becomes '036'; any other text stays as it is."""
+    return F.regexp_replace(code, r"\.0\z", "")

@@ -10,16 +10,19 @@ load run is recorded in the run log.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerworks import schemas as S
 from ledgerworks.functions.codes import normalize_code
 from ledgerworks.operators.dedup import distinct_with_copies, first_per_key
 from ledgerworks.plans.deals import parse_product_dates
 from ledgerworks.plans.inputs import read
-from ledgerworks.plans.quality import constraint_violations
+from ledgerworks.plans.quality import row_checks, rows_sharing_keys
+from ledgerworks.session import matching_paths
 from ledgerworks.sources.extracts import read_csv
 from ledgerworks.sources.warehouse import Warehouse
 
@@ -77,12 +80,24 @@ def prepare(extract: DataFrame, policy: LoadPolicy) -> DataFrame:
     return distinct_with_copies(extract, COPIES)
 
 
-def check(batch: DataFrame, spec: S.TableSpec) -> None:
-    """Raise ``ConstraintError`` listing every violated rule of a prepared batch."""
-    found = constraint_violations(batch, spec).collect()
-    if found:
-        detail = ", ".join(f"{r.rule}({r.column_name or ','.join(spec.key)})={r.violating_rows}" for r in found)
-        raise ConstraintError(f"{spec.name}: {detail}")
+def staged_and_checked(wh: Warehouse, prepared: DataFrame, policy: LoadPolicy) -> tuple[DataFrame, int, int]:
+    """The stored batch and the rows read and kept; ``ConstraintError`` lists every violated rule.
+
+    Rows are counted and checked while they are written. Only repeated keys
+    take a pass of their own, over the stored key columns.
+    """
+    spec, seen = policy.spec, Observation()
+    checks = row_checks(spec)
+    counts = [count.alias(f"{rule}({column})") for rule, column, count in checks]
+    batch = wh.staged(prepared.observe(seen, F.sum(COPIES).alias("read"), F.count(F.lit(1)).alias("kept"), *counts))
+    found = seen.get
+    read_rows, kept_rows = found.pop("read") or 0, found.pop("kept")
+    if spec.key and not policy.first_per_key:
+        found[f"key({','.join(spec.key)})"] = rows_sharing_keys(batch, spec).first()[0]
+    broken = [f"{rule}={rows}" for rule, rows in found.items() if rows]
+    if broken:
+        raise ConstraintError(f"{spec.name}: {', '.join(broken)}")
+    return batch.drop(COPIES), read_rows, kept_rows
 
 
 def load_batches(wh: Warehouse, extracts: dict[str, DataFrame]) -> DataFrame:
@@ -96,12 +111,8 @@ def load_batches(wh: Warehouse, extracts: dict[str, DataFrame]) -> DataFrame:
     with wh.logged_run("insert", ",".join(extracts), "load extracts"):
         for name, extract in extracts.items():
             policy = POLICIES[name]
-            prepared = wh.staged(prepare(extract, policy))
-            read_rows, kept_rows = prepared.agg(F.coalesce(F.sum(COPIES), F.lit(0)), F.count(F.lit(1))).first()
-            batch = prepared.drop(COPIES)
-            check(batch, policy.spec)
-            staged[name] = batch
-            counts.append((name, int(read_rows), int(kept_rows)))
+            staged[name], *rows = staged_and_checked(wh, prepare(extract, policy), policy)
+            counts.append((name, *rows))
         for name, batch in staged.items():
             policy = POLICIES[name]
             if policy.append:
@@ -123,26 +134,20 @@ def read_csv_extract(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def extract_files(spark: SparkSession, folder: str) -> dict[str, str]:
-    """Table name -> file of every ``<table>.csv`` in ``folder``.
+    """Table name -> path of every ``<table>.csv`` in ``folder``, a file or a folder of part files.
 
     A file that belongs to no table, or a second one for the same table, is
     an error: leaving it out would lose rows unseen.
-
-    The folder is listed by Spark's file source (the binary-file reader
-    prunes the unread content column), so it works on any cluster file
-    system.
     """
-    listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
-               .load(folder).select("path").collect())
     found = {}
-    for row in listing:
-        stem = row.path.rsplit("/", 1)[-1][: -len(".csv")].lower()
+    for path in matching_paths(spark, f"{folder}/*.csv"):
+        stem = path.rsplit("/", 1)[-1][: -len(".csv")].lower()
         name = FILE_TABLES.get(stem, stem)
         if name not in POLICIES:
-            raise ValueError(f"no table takes {row.path}")
+            raise ValueError(f"no table takes {path}")
         if name in found:
-            raise ValueError(f"{row.path} and {found[name]} both belong to {name}")
-        found[name] = row.path
+            raise ValueError(f"{path} and {found[name]} both belong to {name}")
+        found[name] = path
     return found
 
 
@@ -157,6 +162,24 @@ def load_directory(wh: Warehouse, folder: str) -> DataFrame:
     return load_batches(wh, {name: read_csv_extract(wh.spark, path, name) for name, path in sorted(files.items())})
 
 
+def column_profile(table: DataFrame, name: str) -> DataFrame:
+    """One row per column: values present, different ones, and for text the last in code point order. Reads the table once."""
+    def row(field) -> Column:
+        column = F.col(field.name)
+        last = F.max(column) if field.dataType == T.StringType() else F.lit(None).cast("string")
+        return F.struct(F.lit(field.name).alias("column_name"), F.count(column).alias("filled"),
+                        F.count_distinct(column).alias("distinct_values"), last.alias("last_text"))
+
+    rows = table.agg(F.array(*(row(field) for field in table.schema.fields)).alias("columns"))
+    return rows.select(F.lit(name).alias("table_name"), F.inline("columns"))
+
+
+def load_and_profile(wh: Warehouse, folder: str) -> DataFrame:
+    """Load a folder of extracts, then profile every column of the tables it went to."""
+    loaded = [r.table_name for r in load_directory(wh, folder).collect()]
+    return reduce(DataFrame.unionByName, (column_profile(wh.table(POLICIES[name].spec), name) for name in loaded))
+
+
 def _extract(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return read(spark, source_dir, name, with_order=POLICIES[name].first_per_key)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerworks import schemas as S
@@ -22,6 +22,19 @@ QUARTER_END = dt.date(2018, 3, 31)
 SNAPSHOT_DAY = dt.date(2017, 12, 31)
 
 
+def row_checks(spec: S.TableSpec) -> list[tuple[str, str, Column]]:
+    """(rule, column, number of rows that break it) for every rule that a row can break on its own."""
+    broken = ([("not_null", c, F.col(c).isNull()) for c in spec.not_null]
+              + [("length", c, F.length(F.col(c)) > F.lit(n)) for c, n in spec.lengths.items()])
+    return [(rule, col, F.count(F.when(cond, 1))) for rule, col, cond in broken]
+
+
+def rows_sharing_keys(rows: DataFrame, spec: S.TableSpec) -> DataFrame:
+    """One row: how many rows have a key that another row has too."""
+    return (rows.groupBy(*spec.key).count().where(F.col("count") > 1)
+            .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("violating_rows")))
+
+
 def constraint_violations(df: DataFrame, spec: S.TableSpec) -> DataFrame:
     """Violating row counts of one extract against its table's declared constraints.
 
@@ -29,20 +42,15 @@ def constraint_violations(df: DataFrame, spec: S.TableSpec) -> DataFrame:
     ``length`` per column, ``key`` for rows whose key another row shares.
     """
     rows = distinct_rows(df)
-    checks = [(rule, col, cond) for rule, col, cond in
-              [("not_null", c, F.col(c).isNull()) for c in spec.not_null]
-              + [("length", c, F.length(F.col(c)) > F.lit(n)) for c, n in spec.lengths.items()]]
+    checks = row_checks(spec)
     parts = []
     if checks:
-        counts = rows.agg(*[F.count(F.when(cond, 1)).alias(f"c{i}") for i, (_, _, cond) in enumerate(checks)])
+        counts = rows.agg(*[count.alias(f"c{i}") for i, (_, _, count) in enumerate(checks)])
         stack = ", ".join(f"'{rule}', '{col}', c{i}" for i, (rule, col, _) in enumerate(checks))
         parts.append(counts.selectExpr(f"stack({len(checks)}, {stack}) AS (rule, column_name, violating_rows)"))
     if spec.key:
-        dup = (rows.groupBy(*spec.key).count().where(F.col("count") > 1)
-               .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("violating_rows"))
-               .select(F.lit("key").alias("rule"), F.lit(None).cast("string").alias("column_name"),
-                       "violating_rows"))
-        parts.append(dup)
+        parts.append(rows_sharing_keys(rows, spec).select(
+            F.lit("key").alias("rule"), F.lit(None).cast("string").alias("column_name"), "violating_rows"))
     if not parts:
         return df.sparkSession.createDataFrame(
             [], "table_name string, rule string, column_name string, violating_rows bigint")

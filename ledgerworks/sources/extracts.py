@@ -62,6 +62,13 @@ def read_table(spark: SparkSession, source_dir: str, name: str, spec: TableSpec
 ENCODING_ALIASES = {"latin-1": "ISO-8859-1", "latin1": "ISO-8859-1", "iso8859-1": "ISO-8859-1"}
 
 
+def charset_of(encoding: str) -> tuple[str, bool]:
+    """The charset that Spark reads or writes an encoding in, and whether its text then needs mapping to windows-1251."""
+    name = ENCODING_ALIASES.get(encoding.lower(), encoding)
+    cyrillic = name.lower().replace("-", "") in ("cp1251", "windows1251")
+    return "ISO-8859-1" if cyrillic else name, cyrillic
+
+
 def _cp1251_upper_half() -> tuple[str, str]:
     """Byte-for-byte map of the upper half of windows-1251, from Python's codec.
 
@@ -85,11 +92,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ";
     Columns are then matched by lower-cased name and cast to ``schema``.
     ``encoding`` may be a Java charset, ``latin-1`` or ``cp1251``.
     """
-    enc = ENCODING_ALIASES.get(encoding.lower(), encoding)
-    cyrillic = enc.lower().replace("-", "") in ("cp1251", "windows1251")
+    charset, cyrillic = charset_of(encoding)
     reader = (spark.read.option("header", True).option("sep", sep).option("quote", '"')
               .option("escape", '"').option("inferSchema", False).option("enforceSchema", False)
-              .option("encoding", "ISO-8859-1" if cyrillic else enc))
+              .option("encoding", charset))
     df = reader.csv(path)
     if cyrillic:
         df = df.select(*[decode_cp1251(F.col(c)).alias(c) for c in df.columns])
@@ -105,16 +111,28 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ";
 def plain_text(col: Column, data_type: T.DataType) -> Column:
     """Render a value as text for a delimited file: ISO dates, plain decimals."""
     if isinstance(data_type, T.DecimalType):
-        # Plain notation: no exponent (0 must not become 0E-8), no grouping.
-        return col.cast(T.StringType())
+        # All decimals and no exponent, whatever the session makes of a cast: 0 is not 0E-8.
+        return F.translate(F.format_number(col, data_type.scale), ",", "")
     if isinstance(data_type, T.DateType):
         return F.date_format(col, "yyyy-MM-dd")
     return col.cast("string")
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ";", mode: str = "error") -> None:
-    """Write a header line and one line per row; NULL is an empty field."""
-    cols = [plain_text(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields]
-    (df.select(*cols).write.mode(mode).option("header", True).option("sep", sep)
+def encode_cp1251(col: Column) -> Column:
+    """Text that has the bytes of windows-1251 when it is written as ISO-8859-1; other characters become '?'."""
+    latin, cyrillic = _cp1251_upper_half()
+    return F.translate(F.regexp_replace(col, f"[^\\x00-\\x7F{cyrillic}]", "?"), cyrillic, latin)
+
+
+def write_csv(df: DataFrame, path: str, sep: str = ";", mode: str = "error", encoding: str = "UTF-8") -> None:
+    """Write a header line and one line per row; NULL is an empty field, and text keeps its outer spaces.
+
+    ``encoding`` may be a Java charset, ``latin-1`` or ``cp1251``; characters it lacks become '?'.
+    """
+    charset, cyrillic = charset_of(encoding)
+    cols = [plain_text(F.col(f.name), f.dataType) for f in df.schema.fields]
+    df = df.select(*((encode_cp1251(c) if cyrillic else c).alias(f.name) for c, f in zip(cols, df.schema.fields)))
+    (df.write.mode(mode).option("header", True).option("sep", sep).option("encoding", charset)
        .option("quote", '"').option("escape", '"').option("nullValue", "").option("emptyValue", '""')
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from ledgerworks.operators.merge import upsert_frame
 from ledgerworks.schemas import ALL_TABLES, LOG_TABLE, TableSpec
-from ledgerworks.session import checkpoint_root, checkpointed
+from ledgerworks.session import checkpoint_root, checkpointed, matching_paths
 
 LAYERS = ("ds", "dm", "logs", "rd")
 
@@ -125,10 +125,8 @@ class Warehouse:
 
         A version counts as complete once Spark has marked its write as successful.
         """
-        pattern = f"{self.location(spec)}.v*" + ("/_SUCCESS" if complete else "")
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
-        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path) or []
-        return sorted(int(re.findall(r"\.v(\d+)", f.getPath().toString())[-1]) for f in found)
+        found = matching_paths(self.spark, f"{self.location(spec)}.v*" + ("/_SUCCESS" if complete else ""))
+        return sorted(int(re.findall(r"\.v(\d+)", path)[-1]) for path in found)
 
     def table(self, spec: TableSpec | str) -> DataFrame:
         """The stored rows, columns in declared order (the table is created if missing)."""

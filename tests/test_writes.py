@@ -215,6 +215,26 @@ def test_load_directory_routes_files_by_name(spark, tmp_path):
         ("Потребительский", D(2019, 1, 1))]
 
 
+def test_delivered_text_comes_back_exactly(spark):
+    """Made-up names with outer spaces, quotes, delimiters and letters that an encoding lacks ('?')."""
+    from ledgerworks.sources.extracts import read_csv, write_csv
+    names = [' outer ', 'say "no"', '"', "a;b,c", "\\", "«Дом» ё", "café £", None, "#x", "字"]
+    rows = spark.createDataFrame([(i, n, Decimal(i) / 10) for i, n in enumerate(names)],
+                                 "id long, name string, part decimal(23,8)").coalesce(1)
+    root = Warehouse.scratch(spark, "t").root
+    for encoding, sep in (("UTF-8", ";"), ("latin-1", ","), ("cp1251", ",")):
+        write_csv(rows, f"{root}/{encoding}", sep, encoding=encoding)
+        back = {r.id: (r.name, r.part) for r in read_csv(spark, f"{root}/{encoding}", rows.schema, sep, encoding).collect()}
+        assert back == {i: (n and n.encode(encoding, "replace").decode(encoding), Decimal(i) / 10)
+                        for i, n in enumerate(names)}
+
+
+def test_profile_counts_every_column(spark):
+    rows = spark.createDataFrame([(1, "b"), (1, "é"), (None, "Z"), (2, None)], "n int, t string")
+    assert [tuple(r) for r in ingest.column_profile(rows, "x").collect()] == [
+        ("x", "n", 3, 2, None), ("x", "t", 3, 3, "é")]
+
+
 def test_update_from_sets_null_when_missing_and_fails_on_repeats(spark):
     from ledgerworks.operators.merge import update_from
     target = spark.createDataFrame([(1, D(2018, 1, 1), Decimal("1")), (2, D(2018, 1, 1), Decimal("2"))],
