@@ -227,6 +227,15 @@ class Automaton:
                 end = at + step
         return end
 
+    def first_end(self, data: bytes, start: int) -> int | None:
+        """Where the first match to end, of those that begin at a place or after it, does so; None without a match."""
+        state, rows, columns = self.start, self._rows, self._column_list
+        for at in range(start, len(data)):
+            state = rows[state][columns[data[at]]]
+            if state >= self.first_accepting:
+                return at + 1
+        return None
+
     @cached_property
     def _column_list(self) -> list[int]:
         return self.columns.tolist()

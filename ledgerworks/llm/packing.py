@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerworks.llm.batches import slices, worker_table
-from ledgerworks.llm.token_ids import TokenIds
+from ledgerworks.llm.token_ids import TokenIds, id_type
 from ledgerworks.session import checkpointed
 
 SEQUENCE_IDS, DOCUMENT_END = 4096, 2
@@ -29,13 +29,13 @@ TIE_BITS = 26
 
 @cache
 def directions() -> np.ndarray:
-    """A fixed random direction for each token id."""
+    """A fixed random direction for each hashed token: its last 16 bits."""
     return np.random.default_rng(0).standard_normal((1 << 16, DIMENSIONS), np.float32)
 
 
 def coordinates(ids: np.ndarray) -> np.ndarray:
     """A document's place in each dimension, from 0 to 2^12 - 1."""
-    mean = directions()[ids].mean(axis=0)
+    mean = directions()[ids & 0xFFFF].mean(axis=0)
     return np.clip((np.tanh(4 * mean) + 1) / 2 * (1 << DIMENSION_BITS), 0, (1 << DIMENSION_BITS) - 1).astype(np.int64)
 
 
@@ -68,11 +68,13 @@ def hilbert_keys(points: np.ndarray) -> np.ndarray:
 
 
 def placed(documents: DataFrame, tokenizer: str) -> DataFrame:
-    """``doc_id``, its place on the curve, the number of its ids with the end id, and the ids in 16 bits each."""
+    """``doc_id``, its place on the curve, the number of its ids with the end id, and the ids in as few bits as hold them all."""
+    width = id_type(tokenizer).newbyteorder("<")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                ids = [np.append(np.frombuffer(worker_table(TokenIds, tokenizer).of(t), "<u4"), DOCUMENT_END).astype("<u2")
+                ids = [np.append(np.frombuffer(worker_table(TokenIds, tokenizer).of(t), "<u4"), DOCUMENT_END).astype(width)
                        for t in pc.fill_null(part["text"], "").to_pylist()]
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": part["doc_id"], "curve": hilbert_keys(np.array([coordinates(i) for i in ids])),
@@ -91,10 +93,10 @@ def packed(documents: DataFrame, tokenizer: str, length: int = SEQUENCE_IDS) ->
 
     ``doc_id``, ``start`` (in the document), ``length``, ``doc_tokens``,
     ``sequence_id``, ``offset`` (in the sequence) and ``ids`` (unsigned 32-bit
-    integers). Null texts have only the end id. The tokenizer must have at
-    most 65,536 ids.
+    integers). Null texts have only the end id. Rows that share a ``doc_id``,
+    repeated rows too, are documents of their own.
     """
-    spark = documents.sparkSession
+    spark, width = documents.sparkSession, id_type(tokenizer).newbyteorder("<")
     rows = checkpointed(placed(documents, tokenizer))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     bounds = sorted(set(rows.approxQuantile("place", [k / parts for k in range(1, parts)], 0.1 / parts)))
@@ -115,7 +117,7 @@ def packed(documents: DataFrame, tokenizer: str, length: int = SEQUENCE_IDS) ->
                                                 strict=True):
                     if k != current:
                         current, at = k, starts[k]
-                    wide, start = np.frombuffer(ids, "<u2").astype("<u4"), 0
+                    wide, start = np.frombuffer(ids, width).astype("<u4"), 0
                     while start < size:
                         sequence, offset = divmod(at, length)
                         taken = min(size - start, length - offset)
@@ -126,7 +128,7 @@ def packed(documents: DataFrame, tokenizer: str, length: int = SEQUENCE_IDS) ->
 
     names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
     types = [pa.int64()] * 6 + [pa.binary()]
-    return (rows.withColumn("doc_id", F.col("doc_id").cast("long")).repartition(parts, "stretch")
+    return (rows.withColumn("doc_id", F.col("doc_id").cast("long")).repartitionById(parts, "stretch")
             .sortWithinPartitions("stretch", "place", "doc_id", "ids")
             .mapInArrow(cut, ", ".join(f"{n} {'binary' if n == 'ids' else 'long'}" for n in names)))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -42,6 +43,7 @@ class SecretScanner:
         whole = [r.prefix + r.secret for r in rules]
         self.rules = rules
         self.anywhere = Automaton(whole)
+        self.one = [Automaton([p]) for p in whole]
         self.forward = [Automaton([p], anywhere=False) for p in whole]
         self.backward = [Automaton([p], anywhere=False, backward=True) for p in whole]
         self.prefixes = [Automaton([r.prefix], anywhere=False) if r.prefix else None for r in rules]
@@ -50,22 +52,34 @@ class SecretScanner:
         """Kind, start and end (exclusive, in code points) of the secrets in each text, by start, then in the order of the rules."""
         encoded = [t.encode() for t in texts]
         found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
-        done: dict[tuple[int, int], int] = {}
+        done: dict[tuple[int, int], int] = {}  # where the last match of a rule ended
+        following: dict[tuple[int, int], int] = {}  # where its next one may end first
         for text, end, bits in zip(*(x.tolist() for x in self.anywhere.scan(encoded)), strict=True):
             data = encoded[text]
             for k, rule in enumerate(self.rules):
                 after = done.get((text, k), 0)
-                if not bits >> k & 1 or end <= after:
+                if not bits >> k & 1 or end <= after or end < following.get((text, k), 0):
                     continue
                 start = self.backward[k].longest(data, end, after)
-                if start is None:  # it began inside the match before it
+                if start is None:  # it began inside the match before it, so the search starts anew behind that
+                    following[text, k] = self.one[k].first_end(data, after) or len(data) + 1
                     continue
                 stop = done[text, k] = self.forward[k].longest(data, start, len(data))
                 value = self.prefixes[k].longest(data, start, stop) if self.prefixes[k] else start
                 if stop - value >= rule.least:
                     found[text].append((start, k, stop))
-        return [[(self.rules[k].kind, len(data[:a].decode()), len(data[:b].decode())) for a, k, b in sorted(spans)]
-                for data, spans in zip(encoded, found, strict=True)]
+        out = []
+        for data, spans in zip(encoded, found, strict=True):
+            places = characters_before(data, sorted({place for a, _, b in spans for place in (a, b)}))
+            out.append([(self.rules[k].kind, places[a], places[b]) for a, k, b in sorted(spans)])
+        return out
+
+
+def characters_before(data: bytes, places: list[int]) -> dict[int, int]:
+    """How many characters of a UTF-8 text lie before each byte; ``places`` ascend."""
+    starts = [0, *places]
+    counts = accumulate(len(data[a:b].decode()) for a, b in pairwise(starts))
+    return dict(zip(places, counts, strict=True))
 
 
 @lru_cache(maxsize=4)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerworks.llm.batches import slices, worker_table
-from ledgerworks.llm.token_ids import TokenIds
+from ledgerworks.llm.token_ids import TokenIds, id_type
 
 SEQUENCE_IDS, BATCH_SEQUENCES = 2048, 256
 DOCUMENT_END = 2
@@ -30,9 +30,10 @@ DOCUMENT_END = 2
 class SequenceWriter:
     """Cuts a run of ids into sequences; the mask leaves out what fills up the last one."""
 
-    def __init__(self, sink: pa.NativeFile, length: int):
-        self.length, self.rest, self.total = length, np.empty(0, np.uint16), 0
-        self.schema = pa.schema({"ids": pa.list_(pa.uint16(), length), "mask": pa.list_(pa.bool_(), length)})
+    def __init__(self, sink: pa.NativeFile, length: int, kind: np.dtype):
+        self.length, self.rest, self.total = length, np.empty(0, kind), 0
+        self.schema = pa.schema({"ids": pa.list_(pa.from_numpy_dtype(kind), length),
+                                 "mask": pa.list_(pa.bool_(), length)})
         self.file = pa.ipc.new_file(sink, self.schema)
 
     def add(self, ids: np.ndarray) -> None:
@@ -61,8 +62,11 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, length:
     ``folder`` is an address that all executors share (file, hdfs, s3 or gs).
     A file gets its name when it is complete, so a task that is lost or run
     twice leaves no broken or double file. Null texts have only the end id.
-    The tokenizer must have at most 65,536 ids.
+    Ids take as many bits as the tokenizer's largest one needs. Rows that share
+    a ``doc_id``, repeated rows too, are documents of their own, by text.
     """
+    width = id_type(tokenizer)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(folder)
         store.create_dir(base)
@@ -71,7 +75,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, length:
         index = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64()})
         with (store.open_output_stream(f"{name}.arrow{unfinished}") as sink,
               store.open_output_stream(f"{name}.documents{unfinished}") as listed):
-            sequences, places = SequenceWriter(sink, length), pa.ipc.new_file(listed, index)
+            sequences, places = SequenceWriter(sink, length, width), pa.ipc.new_file(listed, index)
             for batch in batches:
                 for part in slices(batch):
                     ids = [np.append(np.frombuffer(worker_table(TokenIds, tokenizer).of(t), "<u4"), DOCUMENT_END)
@@ -80,7 +84,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, length:
                     places.write_batch(pa.record_batch([
                         part["doc_id"].cast(pa.int64()), pa.array(sequences.total + np.cumsum(sizes) - sizes),
                         pa.array(sizes)], schema=index))
-                    sequences.add(np.concatenate(ids).astype(np.uint16))
+                    sequences.add(np.concatenate(ids).astype(width))
             sequences.close()
             places.close()
         for kind in ("arrow", "documents"):
@@ -98,7 +102,7 @@ class SequenceReader:
     def __init__(self, source: pa.NativeFile):
         self.file = pa.ipc.open_file(source)
         self.size = self.file.schema.field("ids").type.list_size * BATCH_SEQUENCES
-        self.number, self.ids = -1, np.empty(0, np.uint16)
+        self.number, self.ids = -1, np.empty(0, np.uint32)
 
     def between(self, start: int, end: int) -> np.ndarray:
         parts = []
