@@ -50,18 +50,25 @@ def turnover_by_correspondence(spark: SparkSession, source_dir: str, start=QUART
     attrs = (days.join(rate_calendar(t.rates, start, end), ["currency_rk", "on_date"], "left")
              .select("account_rk", "on_date", ledger_prefix(F.col("account_number")).alias("ledger"),
                      rate_or_one(F.col("reduced_cource")).alias("rate")))
-    deb = attrs.select(F.col("account_rk").alias("debet_account_rk"), F.col("on_date").alias("oper_date"),
-                       F.col("ledger").alias("debet_ledger"), F.col("rate").alias("debet_rate"))
-    cre = attrs.select(F.col("account_rk").alias("credit_account_rk"), F.col("on_date").alias("oper_date"),
-                       F.col("ledger").alias("credit_ledger"), F.col("rate").alias("credit_rate"))
-    rows = (postings.join(deb, ["debet_account_rk", "oper_date"], "left")
-            .join(cre, ["credit_account_rk", "oper_date"], "left"))
+
+    def side(name: str) -> DataFrame:
+        return attrs.select(F.col("account_rk").alias(f"{name}_account_rk"), F.col("on_date").alias("oper_date"),
+                            F.col("ledger").alias(f"{name}_ledger"), F.col("rate").alias(f"{name}_rate"))
+
+    # Sums come before each join, since a rate is the same all day: what is left of a busy account is one row for each
+    # of its partners and days, then for each ledger account and day.
+    pairs = postings.groupBy("oper_date", "debet_account_rk", "credit_account_rk").agg(
+        F.count(F.lit(1)).alias("postings"), money(F.sum(F.coalesce("debet_amount", F.lit(0)))).alias("debet_amount"),
+        money(F.sum(F.coalesce("credit_amount", F.lit(0)))).alias("credit_amount"))
+    debited = (pairs.join(side("debet"), ["debet_account_rk", "oper_date"], "left")
+               .groupBy("oper_date", "debet_ledger", "credit_account_rk").agg(
+                   F.sum("postings").alias("postings"), money(F.sum("credit_amount")).alias("credit_amount"),
+                   F.sum(F.col("debet_amount") * rate_or_one(F.col("debet_rate"))).alias("debet_rub")))
+    rows = debited.join(side("credit"), ["credit_account_rk", "oper_date"], "left")
     month = F.trunc("oper_date", "month").alias("month_start")
     return rows.groupBy(month, "debet_ledger", "credit_ledger").agg(
-        F.count(F.lit(1)).alias("postings"),
-        round8(F.sum(money(F.coalesce("debet_amount", F.lit(0))) * rate_or_one(F.col("debet_rate")))).alias("debet_rub"),
-        round8(F.sum(money(F.coalesce("credit_amount", F.lit(0))) * rate_or_one(F.col("credit_rate"))))
-        .alias("credit_rub"))
+        F.sum("postings").alias("postings"), round8(F.sum("debet_rub")).alias("debet_rub"),
+        round8(F.sum(F.col("credit_amount") * rate_or_one(F.col("credit_rate")))).alias("credit_rub"))
 
 
 def dormant_accounts(spark: SparkSession, source_dir: str, start=QUARTER_START, end=QUARTER_END) -> DataFrame:

@@ -6,11 +6,13 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerworks.operators.dedup import distinct_rows
+from ledgerworks.operators.heavy_keys import heavy_keys, join_facts
 from ledgerworks.plans.inputs import read
+from ledgerworks.session import checkpointed
 
 
 def deal_features(deals: DataFrame) -> DataFrame:
@@ -60,6 +62,26 @@ def holiday_propensity_model(spark: SparkSession, source_dir: str, holdout_modul
     return scored.select("deal_rk", vector_to_array("probability")[1].cast("double").alias("score"))
 
 
+def leg_history(postings: DataFrame, side: str, accounts: DataFrame) -> DataFrame:
+    """What is usual for each account on one side of its postings, and when the account was valid.
+
+    ``<side>_mean`` and ``_spread`` of log10(1 + |amount|), ``_rows`` and
+    ``_weekdays`` (postings in all and per day of the week), ``_versions``.
+    """
+    account, weekday = f"{side}_account_rk", F.dayofweek("oper_date")
+    size = log_amount(f"{side}_amount")
+    versions = accounts.groupBy(F.col("account_rk").alias(account)).agg(F.collect_set(
+        F.struct("data_actual_date", "data_actual_end_date")).alias(f"{side}_versions"))
+    return postings.groupBy(account).agg(
+        F.avg(size).alias(f"{side}_mean"), F.stddev_pop(size).alias(f"{side}_spread"), F.count("*").alias(f"{side}_rows"),
+        F.array(*(F.count(F.when(weekday == d, 1)) for d in range(1, 8))).alias(f"{side}_weekdays"),
+    ).join(versions, account, "left")
+
+
+def log_amount(amount: str) -> Column:
+    return F.log10(F.lit(1.0) + F.abs(F.col(amount).cast("double")))
+
+
 def posting_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score each distinct posting for unusual amount, counterparty pair and timing.
 
@@ -72,45 +94,30 @@ def posting_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     * ``outside_validity``: a leg's account has no version valid that day.
 
     ``anomaly_score`` = amount_z / 3 + pair_rarity + weekday_rarity, plus 1
-    outside validity. Every statistic is a grouped aggregate joined back on
-    its key; nothing is collected.
+    outside validity. Every statistic is an aggregate per account or pair,
+    joined back without sending a busy account's postings to one task.
     """
-    p = distinct_rows(read(spark, source_dir, "ft_posting_f")).withColumn("posting_id", F.xxhash64(
-        "oper_date", "credit_account_rk", "debet_account_rk", "credit_amount", "debet_amount"))
-    legs = p.select("posting_id", "oper_date", "credit_account_rk", "debet_account_rk", "credit_amount",
-                    "debet_amount")
-    long = legs.select("posting_id", "oper_date", F.inline(F.array(
-        F.struct(F.col("credit_account_rk").alias("account_rk"), F.lit("credit").alias("side"),
-                 F.col("credit_amount").alias("amount")),
-        F.struct(F.col("debet_account_rk").alias("account_rk"), F.lit("debit").alias("side"),
-                 F.col("debet_amount").alias("amount")))))
-    x = F.log10(F.lit(1.0) + F.abs(F.col("amount").cast("double")))
-    stats = long.groupBy("account_rk", "side").agg(F.avg(x).alias("mu"), F.stddev_pop(x).alias("sd"))
-    z = (long.join(stats, ["account_rk", "side"], "left")
-         .select("posting_id", "account_rk", "oper_date",
-                 F.when(F.col("sd") > 0, F.abs((x - F.col("mu")) / F.col("sd"))).otherwise(F.lit(0.0)).alias("z")))
+    postings = checkpointed(distinct_rows(read(spark, source_dir, "ft_posting_f")))
     accounts = read(spark, source_dir, "md_account_d")
-    day_keys = long.select("account_rk", "oper_date").distinct()
-    valid = (day_keys.join(accounts, "account_rk")
-             .where((F.col("data_actual_date") <= F.col("oper_date"))
-                    & (F.col("oper_date") <= F.col("data_actual_end_date")))
-             .select("account_rk", "oper_date").distinct().withColumn("valid", F.lit(True)))
-    per_leg = z.join(valid, ["account_rk", "oper_date"], "left")
-    per_posting = per_leg.groupBy("posting_id").agg(
-        F.max("z").alias("amount_z"),
-        F.max(F.when(F.col("valid").isNull(), F.lit(1)).otherwise(F.lit(0))).alias("outside"))
-    by_credit = p.groupBy("credit_account_rk").agg(F.count(F.lit(1)).alias("n_credit"))
-    by_pair = p.groupBy("credit_account_rk", "debet_account_rk").agg(F.count(F.lit(1)).alias("n_pair"))
-    by_weekday = (p.groupBy("credit_account_rk", F.dayofweek("oper_date").alias("weekday"))
-                  .agg(F.count(F.lit(1)).alias("n_weekday")))
-    scored = (p.withColumn("weekday", F.dayofweek("oper_date"))
-              .join(by_credit, "credit_account_rk").join(by_pair, ["credit_account_rk", "debet_account_rk"])
-              .join(by_weekday, ["credit_account_rk", "weekday"])
-              .join(per_posting, "posting_id"))
-    pair_rarity = -F.log10(F.col("n_pair") / F.col("n_credit"))
-    weekday_rarity = -F.log10(F.col("n_weekday") / F.col("n_credit"))
-    return scored.select(
-        "oper_date", "credit_account_rk", "debet_account_rk", "credit_amount", "debet_amount",
-        F.col("amount_z").cast("double").alias("amount_z"), pair_rarity.alias("pair_rarity"),
-        weekday_rarity.alias("weekday_rarity"), (F.col("outside") == 1).alias("outside_validity"),
-        (F.col("amount_z") / 3 + pair_rarity + weekday_rarity + F.col("outside")).alias("anomaly_score"))
+    scored = postings
+    pair = ["credit_account_rk", "debet_account_rk"]
+    for key, facts in ((pair[:1], leg_history(postings, "credit", accounts)),
+                       (pair[1:], leg_history(postings, "debet", accounts)),
+                       (pair, postings.groupBy(*pair).agg(F.count("*").alias("pair_rows")))):
+        scored = join_facts(scored, facts, key, heavy_keys(postings, key))
+
+    def unusual(side: str) -> Column:
+        z = F.abs((log_amount(f"{side}_amount") - F.col(f"{side}_mean")) / F.col(f"{side}_spread"))
+        return F.when(F.col(f"{side}_spread") > 0, F.coalesce(z, F.lit(0.0))).otherwise(F.lit(0.0))
+
+    def valid(side: str) -> Column:
+        return F.coalesce(F.exists(f"{side}_versions", lambda v: F.col("oper_date").between(
+            v["data_actual_date"], v["data_actual_end_date"])), F.lit(False))
+
+    scored = scored.select(
+        *postings.columns, F.greatest(unusual("credit"), unusual("debet")).alias("amount_z"),
+        (-F.log10(F.col("pair_rows") / F.col("credit_rows"))).alias("pair_rarity"),
+        (-F.log10(F.get("credit_weekdays", F.dayofweek("oper_date") - 1) / F.col("credit_rows"))).alias("weekday_rarity"),
+        (~(valid("credit") & valid("debet"))).alias("outside_validity"))
+    return scored.withColumn("anomaly_score", F.col("amount_z") / 3 + F.col("pair_rarity") + F.col("weekday_rarity")
+                             + F.col("outside_validity").cast("int"))

@@ -16,6 +16,7 @@ from ledgerworks.operators.legs import posting_legs
 from ledgerworks.operators.versions import latest_version_on
 from ledgerworks.plans.inputs import read
 from ledgerworks.plans.rates import rate_calendar
+from ledgerworks.session import checkpointed
 
 QUARTER_START = dt.date(2018, 1, 1)
 QUARTER_END = dt.date(2018, 3, 31)
@@ -92,24 +93,24 @@ def daily_posting_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 def orphan_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Posting legs whose account has no version valid on the posting date.
 
-    Validity is decided once per distinct (account, day) and joined back on
-    both columns, so the busiest account is spread over its days.
+    Validity is decided once per distinct (account, day). The few invalid ones
+    are written down first, so Spark knows their size and broadcasts them if
+    it may; postings of busy accounts then stay where they are.
     """
     postings = distinct_rows(read(spark, source_dir, "ft_posting_f"))
     legs = posting_legs(postings, with_side=True).select(
         "oper_date", "side", "account_rk",
         F.when(F.col("side") == "credit", F.col("credit_amount")).otherwise(F.col("debet_amount")).alias("amount"))
     accounts = read(spark, source_dir, "md_account_d")
-    keys = legs.select("account_rk", "oper_date").distinct()
+    keys = posting_legs(postings, amounts=False).distinct()
     valid = (keys.join(accounts, "account_rk")
              .where((F.col("data_actual_date") <= F.col("oper_date"))
                     & (F.col("oper_date") <= F.col("data_actual_end_date")))
              .select("account_rk", "oper_date").distinct())
     known = accounts.select("account_rk").distinct().withColumn("known", F.lit(True))
-    orphans = legs.join(valid, ["account_rk", "oper_date"], "left_anti")
-    return (orphans.join(known, "account_rk", "left")
-            .select("oper_date", "side", "account_rk", "amount",
-                    F.coalesce("known", F.lit(False)).alias("known")))
+    invalid = checkpointed(keys.join(valid, ["account_rk", "oper_date"], "left_anti").join(known, "account_rk", "left"))
+    return (legs.join(invalid, ["account_rk", "oper_date"])
+            .select("oper_date", "side", "account_rk", "amount", F.coalesce("known", F.lit(False)).alias("known")))
 
 
 def first_rates(spark: SparkSession, source_dir: str) -> DataFrame:
