@@ -15,7 +15,6 @@ from ledgerworks.operators.legs import posting_legs
 from ledgerworks.operators.versions import latest_version_on
 from ledgerworks.plans import ledger
 from ledgerworks.plans.inputs import LedgerTables, read
-from ledgerworks.plans.ledger_jobs import balance_backfill
 from ledgerworks.plans.rates import rate_calendar
 from ledgerworks.schemas import MONEY
 
@@ -85,16 +84,17 @@ def dormant_accounts(spark: SparkSession, source_dir: str, start=QUARTER_START,
             .select("account_rk", "account_number", "last_posting_date"))
 
 
-def _quarter_balances(spark: SparkSession, source_dir: str, keep: tuple[str, ...]) -> DataFrame:
+def _balances_until(spark: SparkSession, source_dir: str, end, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Daily balances from the day after the opening snapshot to ``end``, computed without storing a mart."""
     t = LedgerTables.read(spark, source_dir)
-    turnover = ledger.account_turnover(t, QUARTER_START, QUARTER_END)
+    turnover = ledger.account_turnover(t, QUARTER_START, end)
     seed = ledger.opening_balances(t, SEED_DATE)
-    return ledger.balance_series(seed, turnover, t.accounts, QUARTER_START, QUARTER_END, keep=keep)
+    return ledger.balance_series(seed, turnover, t.accounts, QUARTER_START, end, keep=keep)
 
 
 def currency_exposure_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily balances summed per account currency, in currency and in roubles."""
-    rows = _quarter_balances(spark, source_dir, keep=("currency_rk",))
+    rows = _balances_until(spark, source_dir, QUARTER_END, keep=("currency_rk",))
     return rows.groupBy("on_date", "currency_rk").agg(
         F.count(F.lit(1)).alias("accounts"),
         money(F.sum("balance_out")).alias("balance_out"),
@@ -103,7 +103,7 @@ def currency_exposure_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ledger_daily_balances(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily rouble balance per five-digit ledger account, summed over its accounts."""
-    rows = _quarter_balances(spark, source_dir, keep=("account_number",))
+    rows = _balances_until(spark, source_dir, QUARTER_END, keep=("account_number",))
     return rows.groupBy("on_date", ledger_prefix(F.col("account_number")).alias("ledger_account")).agg(
         money(F.sum("balance_out_rub")).alias("balance_out_rub"),
         F.countDistinct("account_rk").alias("accounts"))
@@ -127,7 +127,7 @@ def negative_balance_periods(spark: SparkSession, source_dir: str, start=QUARTER
     A day at or above zero ends a run, and so does a day on which the account
     has no balance because it isn't valid.
     """
-    below = (balance_backfill(spark, source_dir).where("balance_out < 0")
+    below = (_balances_until(spark, source_dir, end).where("balance_out < 0")
              .where(F.col("on_date").between(lit_date(start), lit_date(end))))
     place = F.row_number().over(Window.partitionBy("account_rk").orderBy("on_date"))
     return (below.withColumn("run", F.date_sub("on_date", place)).groupBy("account_rk", "run").agg(

@@ -46,3 +46,5 @@ def test_negative_periods_cover_every_negative_day(spark, small_dir):
         assert (min(run), run[-1]) == (p.lowest_balance, p.last_balance)
         assert (p.account_rk, p.first_day - dt.timedelta(days=1)) not in days
         assert (p.account_rk, p.last_day + dt.timedelta(days=1)) not in days
+    later = negative_balance_periods(spark, small_dir, dt.date(2018, 4, 1), dt.date(2018, 4, 30)).collect()
+    assert later and all(p.first_day.month == p.last_day.month == 4 for p in later)
