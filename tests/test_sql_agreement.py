@@ -6,12 +6,14 @@ from pathlib import Path
 
 import pytest
 
-from ledgerworks.plans import (analytics, as_written, balances, deals, exchange, ingest, ledger_jobs, quality)
+from ledgerworks.plans import (analytics, as_written, balance_sheet, balances, deals, exchange, ingest, ledger_jobs, portfolio,
+                               quality)
 from ledgerworks.streaming import jobs as streaming
 from tests.conftest import canonical, data_root, duckdb_rows
 
 SQL_DIR = Path(ledger_jobs.__file__).parent / "sql"
-MODULES = (ledger_jobs, as_written, exchange, ingest, quality, analytics, deals, balances, streaming)
+MODULES = (ledger_jobs, as_written, exchange, ingest, quality, analytics, deals, balances, streaming, balance_sheet,
+           portfolio)
 
 
 def query_function(name: str):
@@ -42,7 +44,8 @@ def test_larger_tables_match_sql(spark, medium_dir, name):
 def test_odd_tables_match_sql(spark):
     odd = str(Path(data_root()) / "odd")
     for name in ("turnover_backfill", "balance_backfill", "form_101", "dedup_clients", "orphan_postings",
-                 "loan_holiday_info"):
+                 "loan_holiday_info", "balance_snapshot_reconciliation", "balance_sheet_quarter", "client_credit_exposure",
+                 "deal_portfolio_movements"):
         got = canonical(query_function(name)(spark, odd).collect())
         expected = canonical(duckdb_rows(odd, (SQL_DIR / f"{name}.sql").read_text()))
         assert got == expected, name
