@@ -91,6 +91,26 @@ def repair_account_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.table(S.ACCOUNT_BALANCE)
 
 
+#: The balance table as stored where corrections arrive in lists, a few accounts at a time.
+BUCKETED_BALANCE = S.ACCOUNT_BALANCE.in_buckets("account_rk", 32)
+
+
+def opening_corrections(balances: DataFrame) -> DataFrame:
+    """The rows that don't open with the previous row's closing sum, with the sum that they should open with."""
+    fixed = balances.withColumn("corrected", corrected_opening(balances))
+    return fixed.where(_differs(F.col("corrected"), F.col("account_in_sum"))).select(
+        "account_rk", "effective_date", F.col("corrected").alias("account_in_sum"))
+
+
+def correct_opening_sums(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the balance series, list its wrong opening sums, and correct just these in the stored table."""
+    wh = Warehouse.scratch(spark, "balances")
+    wh.append(BUCKETED_BALANCE, read(spark, source_dir, "account_balance"))
+    with wh.logged_run("update", BUCKETED_BALANCE.name, "correct opening sums"):
+        wh.update(BUCKETED_BALANCE, opening_corrections(wh.table(BUCKETED_BALANCE)), ["account_in_sum"])
+    return wh.table(BUCKETED_BALANCE)
+
+
 def account_balance_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fully refresh the account balance mart from accounts, balances and currency names."""
     wh = Warehouse.scratch(spark, "balances")

@@ -94,9 +94,12 @@ def loan_holiday_info(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_up(wh: Warehouse, spec: S.TableSpec, batch: DataFrame) -> DataFrame:
     """Append the distinct batch rows the table does not hold yet (NULLs equal).
 
-    Rerunning with the same batch adds nothing. Returns the appended rows.
+    Rerunning with the same batch adds nothing. Of a table stored in buckets,
+    only those that the batch falls into are read. Returns the appended rows.
     """
-    fresh = wh.staged(new_rows(wh.table(spec), batch))
+    batch = batch.select(*spec.columns)
+    stored = wh.in_buckets(spec, wh.buckets_of(spec, batch)) if spec.bucket else wh.table(spec)
+    fresh = wh.staged(new_rows(stored, batch))
     wh.append(spec, fresh)
     return fresh
 

@@ -128,7 +128,7 @@ def load_batches(wh: Warehouse, extracts: dict[str, DataFrame]) -> DataFrame:
 def read_csv_extract(spark: SparkSession, path: str, name: str) -> DataFrame:
     """An extract file in the layout its loader expects (header in any case)."""
     policy = POLICIES[name]
-    schema = S.PRODUCT_EXTRACT if policy.spec.name == "product" else policy.spec.schema
+    schema = S.PRODUCT_EXTRACT if policy.spec.name == "product" else policy.spec.row_schema
     return read_csv(spark, path, schema, sep=policy.sep, encoding=policy.encoding,
                     with_order=policy.first_per_key)
 

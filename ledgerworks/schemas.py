@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -51,8 +51,19 @@ class TableSpec:
     @property
     def columns(self) -> list[str]:
         """Columns users see (a derived bucket column is storage detail)."""
+        return self.row_schema.names
+
+    @property
+    def row_schema(self) -> T.StructType:
+        """The columns users see, with their types."""
         hidden = {self.bucket[0]} if self.bucket else set()
-        return [f.name for f in self.schema.fields if f.name not in hidden]
+        return T.StructType([f for f in self.schema.fields if f.name not in hidden])
+
+    def in_buckets(self, source: str, count: int) -> TableSpec:
+        """The same table, stored by a hash of ``source``, so that a batch meets only rows that can share its keys."""
+        column = f"{source}_bucket"
+        return replace(self, schema=T.StructType([*self.schema.fields, T.StructField(column, T.IntegerType())]),
+                       partition_by=(column,), bucket=(column, source, count))
 
 
 FT_POSTING_F = TableSpec(
@@ -160,7 +171,7 @@ DEAL_INFO = TableSpec(
     _schema("deal_rk bigint, deal_num string, deal_name string, deal_sum decimal(23,8), client_rk bigint, "
             "agreement_rk bigint, deal_start_date date, department_rk bigint, product_rk bigint, "
             "deal_type_cd string, effective_from_date date, effective_to_date date"),
-)
+).in_buckets("deal_rk", 32)  # the count belongs to the stored table
 
 LOAN_HOLIDAY = TableSpec(
     "rd", "loan_holiday",

@@ -55,7 +55,7 @@ def read_table(spark: SparkSession, source_dir: str, name: str, spec: TableSpec
     df = spark.read.parquet(table_path(source_dir, name))
     if with_order:
         df = _with_parquet_order(df)
-    return conform(df, spec.schema) if spec is not None else df
+    return conform(df, spec.row_schema) if spec is not None else df
 
 
 # Encodings whose Python name Spark does not accept as is.

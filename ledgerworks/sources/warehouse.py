@@ -29,7 +29,7 @@ from collections.abc import Iterable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerworks.operators.merge import upsert_frame
+from ledgerworks.operators.merge import update_from, upsert_frame
 from ledgerworks.schemas import ALL_TABLES, LOG_TABLE, TableSpec
 from ledgerworks.session import checkpoint_root, checkpointed, matching_paths
 
@@ -195,7 +195,10 @@ class Warehouse:
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
 
     def append(self, spec: TableSpec, df: DataFrame) -> None:
-        self._ordered(spec, df).write.insertInto(self.name(spec), overwrite=False)
+        rows = self._ordered(spec, df)
+        if spec.bucket:  # or each task would write a file to each bucket
+            rows = rows.hint("rebalance", *spec.partition_by)
+        rows.write.insertInto(self.name(spec), overwrite=False)
 
     def staged(self, df: DataFrame) -> DataFrame:
         """Materialise ``df`` under the warehouse's staging folder and cut its lineage.
@@ -297,6 +300,33 @@ class Warehouse:
         new_state = upsert_frame(self.table(spec), self._ordered(spec, batch).select(*spec.columns), keys)
         return self.full_refresh(spec, new_state)
 
+    # -- buckets ---------------------------------------------------------------
+    def buckets_of(self, spec: TableSpec, rows: DataFrame) -> list[int]:
+        """The buckets of a table that ``rows`` fall into."""
+        _, source, count = spec.bucket
+        return sorted(r[0] for r in rows.select(bucket_of(F.col(source), count)).distinct().collect())
+
+    def in_buckets(self, spec: TableSpec, buckets: list[int]) -> DataFrame:
+        """The stored rows of some buckets; the scan skips the others."""
+        return self.stored(spec).where(F.col(spec.bucket[0]).isin(buckets)).select(*spec.columns)
+
+    def update(self, spec: TableSpec, corrections: DataFrame, columns: list[str]) -> None:
+        """Set ``columns`` of the stored rows whose key ``corrections`` holds, nulls included; other rows stay.
+
+        Only the buckets with such keys are read and rewritten. Keys that the
+        table lacks change nothing; one that is listed twice stops the update
+        before it writes.
+        """
+        keys = list(spec.key)
+        listed = self.staged(corrections.select(*keys, *columns))
+        buckets = self.buckets_of(spec, listed)
+        if not buckets:
+            return
+        stored = self.in_buckets(spec, buckets)
+        changed = update_from(stored.join(listed.select(*keys).distinct(), keys, "left_semi"), listed, keys, columns)
+        kept = stored.join(listed, keys, "left_anti")
+        self.replace_slices(spec, kept.unionByName(changed), [(b,) for b in buckets])
+
     # -- run log ---------------------------------------------------------------
     def log_event(self, run_id: str, event: str, action: str, table: str, query_text: str | None = None,
                   slice_start=None, slice_end=None) -> None:

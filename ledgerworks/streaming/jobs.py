@@ -14,6 +14,7 @@ from ledgerworks.operators.dedup import first_per_key
 from ledgerworks.operators.merge import new_rows
 from ledgerworks.plans import ledger
 from ledgerworks.plans.balances import corrected_opening
+from ledgerworks.plans.deals import top_up
 from ledgerworks.plans.inputs import LedgerTables
 from ledgerworks.plans.month_close import LedgerMarts, days_between
 from ledgerworks.sources.warehouse import Warehouse, bucket_of
@@ -127,10 +128,9 @@ def stream_load_postings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_deal_topup_into(wh: Warehouse, source: str, files_per_batch: int = 1) -> DataFrame:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = wh.staged(new_rows(wh.table(S.DEAL_INFO), batch.select(*S.DEAL_INFO.columns)))
-        wh.append(S.DEAL_INFO, fresh)
+        top_up(wh, S.DEAL_INFO, batch)
 
-    run_until_caught_up(file_stream(wh.spark, source, S.DEAL_INFO.schema, files_per_batch), handle,
+    run_until_caught_up(file_stream(wh.spark, source, S.DEAL_INFO.row_schema, files_per_batch), handle,
                         _stream_dir(wh, "deals"))
     return wh.table(S.DEAL_INFO)
 

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerworks import schemas as S
-from ledgerworks.plans import deals, ingest
+from ledgerworks.plans import balances, deals, ingest
+from ledgerworks.plans.inputs import read
 from ledgerworks.plans.ledger_jobs import open_marts
 from ledgerworks.sources.warehouse import Warehouse
 from tests.conftest import canonical
@@ -235,6 +236,35 @@ def test_profile_counts_every_column(spark):
         ("x", "n", 3, 2, None), ("x", "t", 3, 3, "é")]
 
 
+def stored_files(table) -> set[str]:
+    return {r[0] for r in table.select("_metadata.file_path").distinct().collect()}
+
+
+def test_corrections_rewrite_only_their_buckets(spark, small_dir):
+    wh, spec = Warehouse.scratch(spark, "t"), balances.BUCKETED_BALANCE
+    wh.append(spec, read(spark, small_dir, "account_balance"))
+    before, rows = stored_files(wh.stored(spec)), {(r.account_rk, r.effective_date): r for r in wh.table(spec).collect()}
+    (account, day), unknown = min(rows), (-5, D(2018, 1, 1))
+    fix = spark.createDataFrame([(account, day, Decimal(7)), (*unknown, Decimal(8))], wh.table(spec).schema[:3])
+    wh.update(spec, fix, ["account_in_sum"])
+    after = {(r.account_rk, r.effective_date): r for r in wh.table(spec).collect()}
+    assert {k for k in rows if rows[k] != after[k]} == {(account, day)} and after.keys() == rows.keys()
+    assert after[account, day].account_in_sum == 7
+    assert len(before - stored_files(wh.stored(spec))) <= 2 < len(before)
+    with pytest.raises(Exception, match="more than once"):
+        wh.update(spec, fix.unionByName(fix), ["account_in_sum"])
+    assert len(wh.table(spec).collect()) == len(rows)
+
+
+def test_top_up_reads_only_the_buckets_of_its_batch(spark, small_dir):
+    wh, deal = Warehouse.scratch(spark, "t"), read(spark, small_dir, "deal_info").dropDuplicates()
+    deals.top_up(wh, S.DEAL_INFO, deal)
+    batch = deal.where(F.col("deal_rk") == deal.agg(F.min("deal_rk")).scalar())
+    near = wh.in_buckets(S.DEAL_INFO, wh.buckets_of(S.DEAL_INFO, batch))
+    assert len(near.inputFiles()) > 0 and len(stored_files(near)) == 1 < len(stored_files(wh.stored(S.DEAL_INFO)))
+    assert deals.top_up(wh, S.DEAL_INFO, batch).isEmpty()
+
+
 def test_update_from_sets_null_when_missing_and_fails_on_repeats(spark):
     from ledgerworks.operators.merge import update_from
     target = spark.createDataFrame([(1, D(2018, 1, 1), Decimal("1")), (2, D(2018, 1, 1), Decimal("2"))],
