@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerworks.llm.batches import slices, worker_table
+from ledgerworks.session import checkpointed
 
 WINDOW_WORDS, SIMILARITY = 5, 0.8
 #: Words of their own that a window needs; others would match any table of numbers.
@@ -42,6 +43,8 @@ BEFORE, AFTER = "\"'([{<*_“”„‘’«»¿¡", "\"')]}>*_“”‘’«».,
 ENDS_SENTENCE, CAPITALISED, NUMBER, UNIT, OPENER = 1, 2, 4, 8, 16
 KINDS = 31
 WORD_TABLE_SIZE = 300_000
+#: Longer words aren't kept: text without spaces would fill the memory with them.
+LONGEST_KEPT = 64
 #: Placeholders, in the low bits of their values.
 NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = 1, 2, 3
 #: Bits of the filter that windows of documents must pass before the join.
@@ -63,7 +66,8 @@ class WordCodes(dict):
                      | OPENER * (bare.lower() in OPENERS))
             # The point in 1.5 matters, as numbers are only compared by value.
             code = xxhash.xxh64_intdigest(value if kinds & NUMBER or not bare else bare.lower()) & 0x7FFFFFFFFFFFFFE0 | kinds
-        self[word] = code
+        if len(word) <= LONGEST_KEPT:
+            self[word] = code
         return code
 
 
@@ -176,6 +180,11 @@ def consistent(windows: list[Row]) -> list[Row]:
     return [w.place for w, names in named if all(usual[i] == d for i, d in names)]
 
 
+def marked(documents: DataFrame) -> DataFrame:
+    """``text`` with a ``document`` to tell rows apart by, whatever their ids; rows with the same id and text are alike."""
+    return documents.select(F.struct("doc_id", F.xxhash64("text").alias("mark")).alias("document"), "text")
+
+
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id`` and ``item_id`` of documents that hold a benchmark item, or the same question with other values.
 
@@ -184,17 +193,23 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, similarity: floa
     whatever their case and the punctuation around them.
     Windows with hardly any words beside numbers and names can't be found with
     other names, so they are left out where the share is larger without them.
-    Null texts hold nothing. Items of fewer than five words, or with hardly
+    Null texts hold nothing. Rows that share an id are judged each by its own
+    text, repeated rows once. Items of fewer than five words, or with hardly
     any words beside numbers, have no windows and are never found.
     """
+    return leaking(marked(documents), benchmark, similarity).select("document.doc_id", "item_id", "share", "verbatim")
+
+
+def leaking(texts: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The leaks of ``marked`` documents, with ``document`` in place of its id."""
     items = template_windows(benchmark, "item_id").cache()
     sizes = items.groupBy("item_id").agg(
         F.count_distinct("at").alias("size"), F.count_distinct(F.when(~F.col("dense"), F.col("at"))).alias("templates"))
     asked = items.select("item_id", F.col("at").alias("item_at"), "hash", "dense",
                          F.col("slots").alias("item_slots")).distinct()
-    met = template_windows(documents, "doc_id", bit_map(items)).drop("dense").join(asked, "hash")
+    met = template_windows(texts, "document", bit_map(items)).drop("dense").join(asked, "hash")
     # A copy of an item keeps its words at the same distance; each copy may have values of its own.
-    copy = ["doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("start")]
+    copy = ["document", "item_id", (F.col("at") - F.col("item_at")).alias("start")]
     place, same = F.struct("item_at", "dense"), F.col("slots") == F.col("item_slots")
 
     def names(slots: str):
@@ -209,16 +224,18 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, similarity: floa
     def all_of(places: str):
         return F.array_distinct(F.flatten(F.collect_set(places)))
 
-    return (copies.withColumn("found", F.concat("kept", others)).groupBy("doc_id", "item_id")
+    return (copies.withColumn("found", F.concat("kept", others)).groupBy("document", "item_id")
             .agg(all_of("found").alias("found"), all_of("same").alias("same"))
             .withColumn("verbatim", F.size("same") == F.size("found"))
             .join(sizes, "item_id").withColumn("share", F.greatest(
                 F.size("found") / F.col("size"),
                 F.size(F.filter("found", lambda p: ~p["dense"])) / F.nullif("templates", F.lit(0))))
-            .where(F.col("share") >= similarity).select("doc_id", "item_id", "share", "verbatim"))
+            .where(F.col("share") >= similarity).select("document", "item_id", "share", "verbatim"))
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents, all columns kept, that hold no benchmark item."""
-    return documents.join(benchmark_leaks(documents, benchmark).select("doc_id").distinct(), "doc_id", "left_anti") \
-        .select(documents.columns)
+    """The documents, all columns kept, that hold no benchmark item. Each row is judged by its text, with or without an id."""
+    # Written down, the few leaks have a known size, so that Spark needn't shuffle all texts to drop them.
+    leaks = checkpointed(leaking(marked(documents), benchmark).select("document.*").distinct())
+    return documents.join(leaks, documents["doc_id"].eqNullSafe(leaks["doc_id"])
+                          & (F.xxhash64(documents["text"]) == leaks["mark"]), "left_anti")

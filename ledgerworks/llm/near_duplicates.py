@@ -53,7 +53,9 @@ def links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     radius = (max_distance + 1) // 2
     flips = [sum(1 << b for b in bits) for k in range(radius + 1) for bits in combinations(range(64), k)]
     signed = np.array(flips, "<u8").view("<i8").tolist()
-    met = (distinct.select("fingerprint", F.explode(F.lit(signed)).alias("flip"))
+    # Each row becomes dozens, so even a small table is spread over all tasks first.
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = (distinct.repartition(tasks, "fingerprint").select("fingerprint", F.explode(F.lit(signed)).alias("flip"))
            .groupBy(F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("value"))
            .agg(F.collect_set("fingerprint").alias("members")).where(F.size("members") > 1))
     if max_distance == 2 * radius == 2:  # all that meet are that close to each other, so one of them links the rest
@@ -97,12 +99,12 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     found = components(links(distinct, max_distance))
     roots = found.unionAll(found.select(F.col("root").alias("node"), "root").distinct())
-    # Written down, so that the join with it reads both sides from a shuffle: only then is a huge group split up.
+    # Written down, so that joins with these read both sides from a shuffle: only then is a huge group split up.
     least = checkpointed(distinct.join(roots, F.col("fingerprint") == F.col("node")).groupBy("root")
                          .agg(F.min("first_id").alias("least_id")))
     linked = roots.join(least, "root").select("node", "least_id")
-    named = (distinct.join(linked, F.col("fingerprint") == F.col("node"), "left")
-             .select("fingerprint", F.coalesce("least_id", "first_id").alias("component_id")))
+    named = checkpointed(distinct.join(linked, F.col("fingerprint") == F.col("node"), "left")
+                         .select("fingerprint", F.coalesce("least_id", "first_id").alias("component_id")))
     return marked.join(named, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 

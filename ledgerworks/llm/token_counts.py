@@ -22,8 +22,14 @@ from sentencepiece import SentencePieceProcessor
 
 from ledgerworks.llm.batches import map_texts, worker_table
 
-#: Words kept per Python worker; the table starts anew beyond that.
-WORD_TABLE_SIZE = 500_000
+#: Pairs of tokens kept per Python worker; the table starts anew beyond that.
+PAIR_TABLE_SIZE = 500_000
+#: Memory for the table of words in a Python worker, about; it starts anew beyond that.
+TABLE_BYTES = 160_000_000
+#: What a word takes in it, and each of its characters with the count up to there.
+WORD_BYTES, CHARACTER_BYTES = 180, 12
+#: Longer words aren't kept: text without spaces hardly ever repeats them.
+LONGEST_KEPT = 200
 #: How the model writes a space.
 SPACE = "▁"
 #: Punctuation, as part of a set of characters.
@@ -50,10 +56,11 @@ class PrefixCounts(dict):
         #: The rare tokens that span words; a text that has one is solved as a whole.
         self.spanning = re.compile(spanning) if spanning else None
         self.adjacent: dict[tuple[str, str], bool] = {}
+        self.room = TABLE_BYTES
 
     def stay_apart(self, a: str, b: str) -> bool:
         """Whether the tokenizer leaves these neighbours as they are; ``adjacent`` remembers it."""
-        if len(self.adjacent) >= WORD_TABLE_SIZE:
+        if len(self.adjacent) >= PAIR_TABLE_SIZE:
             self.adjacent.clear()
         # A line feed is no part of any longer token, so it keeps the space that the model puts first away.
         pieces = self.model.encode("\n" + (a + b).replace(SPACE, " "), out_type=str)
@@ -61,8 +68,6 @@ class PrefixCounts(dict):
         return apart
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) >= WORD_TABLE_SIZE:
-            self.clear()
         text = word.replace(" ", SPACE)
         begins, adjacent, stay_apart = self.begins, self.adjacent, self.stay_apart
         last: list[str | None] = [None]  # None: nothing, or bytes of a character that the model lacks
@@ -86,7 +91,13 @@ class PrefixCounts(dict):
             last.append(found)
             if found is None:
                 counts.append(counts[-1] + len(text[end - 1].encode()))
-        out = self[word] = tuple(counts[1:])
+        out = tuple(counts[1:])
+        if len(word) <= LONGEST_KEPT:
+            self.room -= WORD_BYTES + CHARACTER_BYTES * len(word)
+            if self.room < 0:
+                self.clear()
+                self.room = TABLE_BYTES
+            self[word] = out
         return out
 
     def words(self, text: str) -> list[str]:
