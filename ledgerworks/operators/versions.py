@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerworks.functions.dates import date_spine, lit_date
@@ -40,6 +40,26 @@ def latest_version_per_day(df: DataFrame, key: list[str], start_col: str, end_co
             .select(*key, day_col, *[F.col(f"_v.{c}").alias(c) for c in columns]))
 
 
+def versions_per_key(df: DataFrame, key: list[str], start_col: str, end_col: str, range_start, range_end,
+                     columns: list[str]) -> DataFrame:
+    """One row per key with its versions that are valid in the range, as ``_versions``, clipped to it."""
+    lo, hi = lit_date(range_start), lit_date(range_end)
+    first, last = F.greatest(F.col(start_col), lo), F.least(F.coalesce(F.col(end_col), hi), hi)
+    version = F.struct(F.col(start_col).alias("start"), first.alias("first"), last.alias("last"),
+                       *[F.col(c) for c in columns])
+    return df.where(first <= last).groupBy(*key).agg(F.collect_list(version).alias("_versions"))
+
+
+def version_on(day_col: str) -> Column:
+    """Of the ``_versions`` of a row (see ``versions_per_key``), the one valid on the row's day that started last, or null."""
+    first = F.get("_versions", F.lit(0))
+    valid = F.filter("_versions", lambda v: F.col(day_col).between(v["first"], v["last"]))
+    latest = F.reduce(valid, F.get(valid, F.lit(0)),
+                      lambda best, v: F.when(v["start"] > best["start"], v).otherwise(best))
+    alone = (F.size("_versions") == 1) & F.col(day_col).between(first["first"], first["last"])
+    return F.when(alone, first).otherwise(latest)
+
+
 def latest_version_on(df: DataFrame, key: list[str], start_col: str, end_col: str, day,
                       open_end_null: bool = True) -> DataFrame:
     """The version valid on one day with the latest start, per key."""

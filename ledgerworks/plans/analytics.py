@@ -12,7 +12,7 @@ from ledgerworks.functions.dates import lit_date
 from ledgerworks.functions.money import money, rate_or_one, round8
 from ledgerworks.operators.dedup import distinct_rows
 from ledgerworks.operators.legs import posting_legs
-from ledgerworks.operators.versions import latest_version_on
+from ledgerworks.operators.versions import latest_version_on, version_on, versions_per_key
 from ledgerworks.plans import ledger
 from ledgerworks.plans.inputs import LedgerTables, read
 from ledgerworks.plans.rates import rate_calendar
@@ -45,25 +45,29 @@ def turnover_by_correspondence(spark: SparkSession, source_dir: str, start=QUART
     """Monthly rouble turnover per pair of debited and credited ledger accounts."""
     t = LedgerTables.read(spark, source_dir)
     postings = t.postings.where(F.col("oper_date").between(lit_date(start), lit_date(end)))
-    days = ledger.valid_account_days(t.accounts, start, end)
-    attrs = (days.join(rate_calendar(t.rates, start, end), ["currency_rk", "on_date"], "left")
-             .select("account_rk", "on_date", ledger_prefix(F.col("account_number")).alias("ledger"),
-                     rate_or_one(F.col("reduced_cource")).alias("rate")))
-
-    def side(name: str) -> DataFrame:
-        return attrs.select(F.col("account_rk").alias(f"{name}_account_rk"), F.col("on_date").alias("oper_date"),
-                            F.col("ledger").alias(f"{name}_ledger"), F.col("rate").alias(f"{name}_rate"))
+    accounts = t.accounts.withColumn("ledger", ledger_prefix(F.col("account_number")))
+    versions = versions_per_key(accounts, ["account_rk"], "data_actual_date", "data_actual_end_date", start, end,
+                                ["currency_rk", "ledger"])
+    rates = rate_calendar(t.rates, start, end).withColumnRenamed("on_date", "oper_date")
+
+    def with_side(rows: DataFrame, name: str) -> DataFrame:
+        """``rows`` with the ledger account and the rate of one side on their day."""
+        account = f"{name}_account_rk"
+        found = (rows.join(versions.withColumnRenamed("account_rk", account), account, "left")
+                 .withColumn("version", version_on("oper_date"))
+                 .select(*rows.columns, "version.currency_rk", F.col("version.ledger").alias(f"{name}_ledger")))
+        return found.join(rates.withColumnRenamed("reduced_cource", f"{name}_rate"), ["currency_rk", "oper_date"], "left")
 
     # Sums come before each join, since a rate is the same all day: what is left of a busy account is one row for each
     # of its partners and days, then for each ledger account and day.
     pairs = postings.groupBy("oper_date", "debet_account_rk", "credit_account_rk").agg(
         F.count(F.lit(1)).alias("postings"), money(F.sum(F.coalesce("debet_amount", F.lit(0)))).alias("debet_amount"),
         money(F.sum(F.coalesce("credit_amount", F.lit(0)))).alias("credit_amount"))
-    debited = (pairs.join(side("debet"), ["debet_account_rk", "oper_date"], "left")
+    debited = (with_side(pairs, "debet")
                .groupBy("oper_date", "debet_ledger", "credit_account_rk").agg(
                    F.sum("postings").alias("postings"), money(F.sum("credit_amount")).alias("credit_amount"),
                    F.sum(F.col("debet_amount") * rate_or_one(F.col("debet_rate"))).alias("debet_rub")))
-    rows = debited.join(side("credit"), ["credit_account_rk", "oper_date"], "left")
+    rows = with_side(debited, "credit")
     month = F.trunc("oper_date", "month").alias("month_start")
     return rows.groupBy(month, "debet_ledger", "credit_ledger").agg(
         F.sum("postings").alias("postings"), round8(F.sum("debet_rub")).alias("debet_rub"),
