@@ -34,3 +34,20 @@ def batches(spark, wh, name) -> int:
 def test_correspondence_keeps_accounts_whole(spark, small_dir):
     """Only exchange rates are spread over their days."""
     assert plan_of(analytics.turnover_by_correspondence(spark, small_dir)).count("explode(sequence") == 2
+
+
+def test_legacy_report_holds_sums_beyond_money(spark):
+    # The account and its sums are made up for the test.
+    day, before = dt.date(2018, 1, 31), dt.date(2017, 12, 31)
+    ledger = spark.createDataFrame([("А", 40817, before)], "chapter string, ledger_account int, start_date date")
+    accounts = spark.createDataFrame([(1, "40817810000000000001", "А", "810", None)],
+                                     "account_rk long, account_number string, char_type string, currency_code string, "
+                                     "data_actual_end_date date")
+    balances = spark.createDataFrame([(day, 1, Decimal(10 ** 12), 2.0 ** 20)],
+                                     "on_date date, account_rk long, balance_out_rub decimal(23,8), copies double")
+    turnover = spark.createDataFrame([(day, 1, Decimal(5), Decimal(0))],
+                                     "on_date date, account_rk long, debet_amount_rub decimal(23,8), "
+                                     "credit_amount_rub decimal(23,8)")
+    row = as_written.form_101(ledger, accounts, balances, turnover, dt.date(2018, 2, 1)).first()
+    assert row.balance_out_total == 2 ** 20 * 10 ** 12
+    assert row.turn_deb_total == 5 * 2 ** 20
