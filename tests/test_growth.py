@@ -36,6 +36,16 @@ def test_correspondence_keeps_accounts_whole(spark, small_dir):
     assert plan_of(analytics.turnover_by_correspondence(spark, small_dir)).count("explode(sequence") == 2
 
 
+def test_legacy_balances_never_broadcast_account_days(spark, small_dir):
+    t = LedgerTables.read(spark, small_dir)
+    start, end = dt.date(2018, 1, 1), dt.date(2018, 1, 3)
+    rows = as_written.balances(as_written.opening_balances(t), read(spark, small_dir, "ft_balance_f").select(
+        "on_date", "account_rk", *(F.lit(1).cast("decimal(23,8)").alias(c) for c in (
+            "credit_amount", "credit_amount_rub", "debet_amount", "debet_amount_rub"))), t.accounts, start, end)
+    joins = [line for line in plan_of(rows).splitlines() if "Join" in line and "on_date" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_legacy_report_holds_sums_beyond_money(spark):
     # The account and its sums are made up for the test.
     day, before = dt.date(2018, 1, 31), dt.date(2017, 12, 31)
