@@ -69,11 +69,18 @@ def stream_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}[.]parquet"
 
 
-def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1,
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None,
                 with_order: bool = False) -> DataFrame:
-    """Parquet files under ``path`` (a folder or a glob) as a stream, in file order."""
-    df = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-          .parquet(path))
+    """Parquet files under ``path`` (a folder or a glob) as a stream, in file order.
+
+    A batch holds all files that have arrived since the last one, or at most
+    ``files_per_batch``. Each batch is compared with what is stored, so a
+    backlog cut into many batches takes time with the square of its size.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    df = reader.parquet(path)
     if with_order:
         df = df.select("*", F.col("_metadata.file_path").alias("_file"),
                        F.struct(F.col("_metadata.file_modification_time").cast("long").alias("block"),
@@ -110,7 +117,7 @@ def store_new_postings(wh: Warehouse, batch: DataFrame, spec: S.TableSpec = S.FT
     return fresh
 
 
-def stream_load_postings_into(wh: Warehouse, source: str, files_per_batch: int = 1) -> DataFrame:
+def stream_load_postings_into(wh: Warehouse, source: str, files_per_batch: int | None = None) -> DataFrame:
     def handle(batch: DataFrame, batch_id: int) -> None:
         with wh.logged_run("insert", S.FT_POSTING_F.name, f"stream batch {batch_id}"):
             store_new_postings(wh, batch)

@@ -31,6 +31,13 @@ def batches(spark, wh, name) -> int:
     return spark.read.text(f"{wh.root}/_streams/{name}/commits/*", wholetext=True).count()
 
 
+def test_a_backlog_of_postings_is_loaded_in_one_batch(spark, small_dir, tmp_path):
+    wh = Warehouse.scratch(spark, "t")
+    got = jobs.stream_load_postings_into(wh, backlog(spark, small_dir, "ft_posting_f", tmp_path))
+    assert canonical(got.collect()) == canonical(read(spark, small_dir, "ft_posting_f").distinct().collect())
+    assert batches(spark, wh, "postings") == 1
+
+
 def test_correspondence_keeps_accounts_whole(spark, small_dir):
     """Only exchange rates are spread over their days."""
     assert plan_of(analytics.turnover_by_correspondence(spark, small_dir)).count("explode(sequence") == 2
