@@ -192,7 +192,7 @@ def _in_range(days, start, end) -> list[dt.date]:
 
 
 def stream_turnover_into(marts: LedgerMarts, source: str, start=QUARTER_START, end=QUARTER_END,
-                         files_per_batch: int = 1, with_balances: bool = False) -> None:
+                         files_per_batch: int | None = None, with_balances: bool = False) -> None:
     """Keep the turnover mart (and optionally balances) current as postings arrive.
 
     Each batch stores its new distinct postings, recomputes the turnover of

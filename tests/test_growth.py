@@ -38,6 +38,13 @@ def test_a_backlog_of_postings_is_loaded_in_one_batch(spark, small_dir, tmp_path
     assert batches(spark, wh, "postings") == 1
 
 
+@pytest.mark.parametrize("files_per_batch, expected", [(None, 1), (1, 3)])
+def test_turnover_takes_a_backlog_at_once_unless_told_otherwise(spark, small_dir, tmp_path, files_per_batch, expected):
+    marts = LedgerMarts(Warehouse.scratch(spark, "t"), LedgerTables.read(spark, small_dir))
+    jobs.stream_turnover_into(marts, backlog(spark, small_dir, "ft_posting_f", tmp_path), files_per_batch=files_per_batch)
+    assert batches(spark, marts.wh, "turnover") == expected
+
+
 def test_correspondence_keeps_accounts_whole(spark, small_dir):
     """Only exchange rates are spread over their days."""
     assert plan_of(analytics.turnover_by_correspondence(spark, small_dir)).count("explode(sequence") == 2
