@@ -45,6 +45,13 @@ def test_turnover_takes_a_backlog_at_once_unless_told_otherwise(spark, small_dir
     assert batches(spark, marts.wh, "turnover") == expected
 
 
+def test_balances_take_a_backlog_at_once(spark, small_dir, tmp_path):
+    marts = jobs.StreamingMarts(Warehouse.scratch(spark, "t"), LedgerTables.read(spark, small_dir))
+    jobs.start_balances(marts)
+    jobs.stream_turnover_into(marts, backlog(spark, small_dir, "ft_posting_f", tmp_path), with_balances=True)
+    assert batches(spark, marts.wh, "turnover") == 1
+
+
 def test_correspondence_keeps_accounts_whole(spark, small_dir):
     """Only exchange rates are spread over their days."""
     assert plan_of(analytics.turnover_by_correspondence(spark, small_dir)).count("explode(sequence") == 2
