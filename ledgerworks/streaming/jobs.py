@@ -284,7 +284,7 @@ def breaks_of(rows: DataFrame) -> DataFrame:
         "account_rk", "effective_date", "account_in_sum", "expected_in_sum", "bucket")
 
 
-def stream_balance_breaks_into(wh: Warehouse, source: str, files_per_batch: int = 1) -> DataFrame:
+def stream_balance_breaks_into(wh: Warehouse, source: str, files_per_batch: int | None = None) -> DataFrame:
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = (batch.select(*S.ACCOUNT_BALANCE.columns).withColumn("batch", F.lit(batch_id).cast("int"))
                 .withColumn("bucket", _bucket()))

@@ -38,6 +38,12 @@ def test_a_backlog_of_postings_is_loaded_in_one_batch(spark, small_dir, tmp_path
     assert batches(spark, wh, "postings") == 1
 
 
+def test_a_backlog_of_balance_rows_is_compared_in_one_batch(spark, small_dir, tmp_path):
+    wh = Warehouse.scratch(spark, "t")
+    jobs.stream_balance_breaks_into(wh, backlog(spark, small_dir, "account_balance", tmp_path))
+    assert batches(spark, wh, "breaks") == 1
+
+
 @pytest.mark.parametrize("files_per_batch, expected", [(None, 1), (1, 3)])
 def test_turnover_takes_a_backlog_at_once_unless_told_otherwise(spark, small_dir, tmp_path, files_per_batch, expected):
     marts = LedgerMarts(Warehouse.scratch(spark, "t"), LedgerTables.read(spark, small_dir))
