@@ -133,7 +133,7 @@ def stream_load_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     return stream_load_postings_into(wh, stream_path(source_dir, "ft_posting_f"))
 
 
-def stream_deal_topup_into(wh: Warehouse, source: str, files_per_batch: int = 1) -> DataFrame:
+def stream_deal_topup_into(wh: Warehouse, source: str, files_per_batch: int | None = None) -> DataFrame:
     def handle(batch: DataFrame, batch_id: int) -> None:
         top_up(wh, S.DEAL_INFO, batch)
 
@@ -149,7 +149,7 @@ def stream_deal_topup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # -- latest rates ------------------------------------------------------------------
-def stream_latest_rates_into(wh: Warehouse, source: str, files_per_batch: int = 1) -> DataFrame:
+def stream_latest_rates_into(wh: Warehouse, source: str, files_per_batch: int | None = None) -> DataFrame:
     key = list(RATE_FIRST_ROWS.key)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -38,6 +38,12 @@ def test_a_backlog_of_postings_is_loaded_in_one_batch(spark, small_dir, tmp_path
     assert batches(spark, wh, "postings") == 1
 
 
+def test_a_backlog_of_deals_is_topped_up_in_one_batch(spark, small_dir, tmp_path):
+    wh = Warehouse.scratch(spark, "t")
+    jobs.stream_deal_topup_into(wh, backlog(spark, small_dir, "deal_info", tmp_path))
+    assert batches(spark, wh, "deals") == 1
+
+
 def test_a_backlog_of_balance_rows_is_compared_in_one_batch(spark, small_dir, tmp_path):
     wh = Warehouse.scratch(spark, "t")
     jobs.stream_balance_breaks_into(wh, backlog(spark, small_dir, "account_balance", tmp_path))
