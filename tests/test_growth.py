@@ -8,9 +8,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerworks.plans import analytics, as_written
+from ledgerworks.plans import analytics, as_written, ledger, ledger_jobs, models
 from ledgerworks.plans.inputs import LedgerTables, read
 from ledgerworks.plans.month_close import LedgerMarts
+from ledgerworks.session import matching_paths
 from ledgerworks.sources.warehouse import Warehouse
 from ledgerworks.streaming import jobs
 from tests.conftest import canonical
@@ -20,6 +21,11 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_after_spreading(df) -> int:
+    """Shuffles of rows that accounts have already been spread over the days of a range into."""
+    return plan_of(df).split("explode(sequence")[0].count("Exchange")
+
+
 def backlog(spark, source_dir, name, tmp_path) -> str:
     """A table that has arrived as three files."""
     read(spark, source_dir, name).repartition(3).write.parquet(f"{tmp_path}/{name}")
@@ -94,3 +100,9 @@ def test_legacy_report_holds_sums_beyond_money(spark):
     row = as_written.form_101(ledger, accounts, balances, turnover, dt.date(2018, 2, 1)).first()
     assert row.balance_out_total == 2 ** 20 * 10 ** 12
     assert row.turn_deb_total == 5 * 2 ** 20
+
+
+def test_balances_of_idle_days_are_not_shuffled(spark, small_dir):
+    t = LedgerTables.read(spark, small_dir)
+    assert shuffles_after_spreading(ledger.balance_backfill(
+        t, dt.date(2017, 12, 31), dt.date(2018, 1, 1), dt.date(2018, 3, 31))) == 0
