@@ -106,3 +106,7 @@ def test_balances_of_idle_days_are_not_shuffled(spark, small_dir):
     t = LedgerTables.read(spark, small_dir)
     assert shuffles_after_spreading(ledger.balance_backfill(
         t, dt.date(2017, 12, 31), dt.date(2018, 1, 1), dt.date(2018, 3, 31))) == 0
+
+
+def test_statement_takes_openings_and_turnover_from_the_balance_rows(spark, small_dir):
+    assert shuffles_after_spreading(ledger_jobs.account_statement(spark, small_dir)) == 0
