@@ -110,3 +110,10 @@ def test_balances_of_idle_days_are_not_shuffled(spark, small_dir):
 
 def test_statement_takes_openings_and_turnover_from_the_balance_rows(spark, small_dir):
     assert shuffles_after_spreading(ledger_jobs.account_statement(spark, small_dir)) == 0
+
+
+def test_marts_are_written_once(spark, small_dir):
+    marts = LedgerMarts(Warehouse.scratch(spark, "t"), LedgerTables.read(spark, small_dir))
+    marts.fill_turnover("2018-01-01", "2018-01-03")
+    assert marts.turnover().count()
+    assert not matching_paths(spark, f"{marts.wh.root}/_staging/*")
