@@ -95,16 +95,12 @@ def posting_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
     ``anomaly_score`` = amount_z / 3 + pair_rarity + weekday_rarity, plus 1
     outside validity. Every statistic is an aggregate per account or pair,
-    joined back without sending a busy account's postings to one task.
+    joined back without sending a busy account's postings to one task. Each
+    is turned into scores before the next join, which then moves no histories.
     """
     postings = checkpointed(distinct_rows(read(spark, source_dir, "ft_posting_f")))
     accounts = read(spark, source_dir, "md_account_d")
-    scored = postings
-    pair = ["credit_account_rk", "debet_account_rk"]
-    for key, facts in ((pair[:1], leg_history(postings, "credit", accounts)),
-                       (pair[1:], leg_history(postings, "debet", accounts)),
-                       (pair, postings.groupBy(*pair).agg(F.count("*").alias("pair_rows")))):
-        scored = join_facts(scored, facts, key, heavy_keys(postings, key))
+    columns, pair = postings.columns, ["credit_account_rk", "debet_account_rk"]
 
     def unusual(side: str) -> Column:
         z = F.abs((log_amount(f"{side}_amount") - F.col(f"{side}_mean")) / F.col(f"{side}_spread"))
@@ -114,10 +110,17 @@ def posting_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
         return F.coalesce(F.exists(f"{side}_versions", lambda v: F.col("oper_date").between(
             v["data_actual_date"], v["data_actual_end_date"])), F.lit(False))
 
-    scored = scored.select(
-        *postings.columns, F.greatest(unusual("credit"), unusual("debet")).alias("amount_z"),
-        (-F.log10(F.col("pair_rows") / F.col("credit_rows"))).alias("pair_rarity"),
-        (-F.log10(F.get("credit_weekdays", F.dayofweek("oper_date") - 1) / F.col("credit_rows"))).alias("weekday_rarity"),
-        (~(valid("credit") & valid("debet"))).alias("outside_validity"))
+    def joined(rows: DataFrame, facts: DataFrame, key: list[str]) -> DataFrame:
+        return join_facts(rows, facts, key, heavy_keys(postings, key))
+
+    scored = joined(postings, leg_history(postings, "credit", accounts), pair[:1]).select(
+        *columns, "credit_rows", unusual("credit").alias("credit_z"), valid("credit").alias("credit_valid"),
+        (-F.log10(F.get("credit_weekdays", F.dayofweek("oper_date") - 1) / F.col("credit_rows"))).alias("weekday_rarity"))
+    scored = joined(scored, leg_history(postings, "debet", accounts), pair[1:]).select(
+        *columns, "credit_rows", "weekday_rarity", F.greatest("credit_z", unusual("debet")).alias("amount_z"),
+        (~(F.col("credit_valid") & valid("debet"))).alias("outside_validity"))
+    scored = joined(scored, postings.groupBy(*pair).agg(F.count("*").alias("pair_rows")), pair).select(
+        *columns, "amount_z", (-F.log10(F.col("pair_rows") / F.col("credit_rows"))).alias("pair_rarity"), "weekday_rarity",
+        "outside_validity")
     return scored.withColumn("anomaly_score", F.col("amount_z") / 3 + F.col("pair_rarity") + F.col("weekday_rarity")
                              + F.col("outside_validity").cast("int"))

@@ -117,3 +117,16 @@ def test_marts_are_written_once(spark, small_dir):
     marts.fill_turnover("2018-01-01", "2018-01-03")
     assert marts.turnover().count()
     assert not matching_paths(spark, f"{marts.wh.root}/_staging/*")
+
+
+def test_anomaly_scores_leave_account_histories_behind(spark, small_dir):
+    """Postings go to the next join with scores, not with what is known about their accounts."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    threshold = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # small tables would be broadcast
+    try:
+        lines = plan_of(models.posting_anomaly_scores(spark, small_dir)).splitlines()
+    finally:
+        spark.conf.set(setting, threshold)
+    moved = [below for line, below in zip(lines, lines[1:]) if "Exchange" in line and "oper_date" in below]
+    assert len(moved) >= 2 and not any("_versions" in line for line in moved)
