@@ -27,19 +27,6 @@ def explode_validity(df: DataFrame, start_col: str, end_col: str, range_start, r
               .withColumn(day_col, F.explode(date_spine(first, last))))
 
 
-def latest_version_per_day(df: DataFrame, key: list[str], start_col: str, end_col: str,
-                           range_start, range_end, columns: list[str], day_col: str = "on_date") -> DataFrame:
-    """For each key and day, the valid version with the latest start.
-
-    Returns ``key + [day_col] + columns``. Versions of one key with the same
-    start are copies, so the pick is deterministic.
-    """
-    exploded = explode_validity(df, start_col, end_col, range_start, range_end, day_col)
-    return (exploded.groupBy(*key, day_col)
-            .agg(F.max_by(F.struct(*[F.col(c) for c in columns]), F.col(start_col)).alias("_v"))
-            .select(*key, day_col, *[F.col(f"_v.{c}").alias(c) for c in columns]))
-
-
 def versions_per_key(df: DataFrame, key: list[str], start_col: str, end_col: str, range_start, range_end,
                      columns: list[str]) -> DataFrame:
     """One row per key with its versions that are valid in the range, as ``_versions``, clipped to it."""
