@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerworks.operators.dedup import distinct_rows
 from ledgerworks.operators.heavy_keys import heavy_keys, join_facts
 from ledgerworks.plans.inputs import read
-from ledgerworks.session import checkpointed
+from ledgerworks.session import checkpointed, scratch_path
 
 
 def deal_features(deals: DataFrame) -> DataFrame:
@@ -46,6 +46,17 @@ def propensity_pipeline() -> Pipeline:
     ])
 
 
+def fitted(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
+    """The pipeline's model as it reads back from storage, without the summaries of its training.
+
+    A summary holds on to the session, which can't be sent to tasks once any
+    of its queries has been observed; a model takes its summary along.
+    """
+    path = scratch_path(train.sparkSession, "model")
+    pipeline.fit(train).save(path)
+    return PipelineModel.load(path)
+
+
 def holiday_propensity_model(spark: SparkSession, source_dir: str, holdout_modulus: int = 5) -> DataFrame:
     """Score held-out deals (deal_rk divisible by ``holdout_modulus``) by their holiday likelihood.
 
@@ -57,7 +68,7 @@ def holiday_propensity_model(spark: SparkSession, source_dir: str, holdout_modul
     held_out = F.col("deal_rk") % holdout_modulus == 0
     train = (features.where(~held_out)
              .join(holiday_labels(deals.where(~held_out), read(spark, source_dir, "loan_holiday")), "deal_rk"))
-    model = propensity_pipeline().fit(train)
+    model = fitted(propensity_pipeline(), train)
     scored = model.transform(features.where(held_out))
     return scored.select("deal_rk", vector_to_array("probability")[1].cast("double").alias("score"))
 

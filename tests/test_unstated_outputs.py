@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ledgerworks import schemas as S
@@ -36,6 +38,20 @@ def test_holiday_model_ranks_held_out_deals(spark):
     assert auc(scored.score.to_numpy(), labels) >= 0.63
 
 
+def test_holiday_model_scores_in_a_session_with_observed_queries(spark, tmp_path):
+    day = dt.date(2018, 1, 1)
+    dates = {"effective_from_date": day, "effective_to_date": day}
+    for spec, rows in ((S.DEAL_INFO, [{"deal_rk": k, "deal_type_cd": "AB"[k % 2], **dates} for k in range(20)]),
+                       (S.LOAN_HOLIDAY, [{"deal_rk": k, **dates} for k in range(1, 20, 4)])):
+        full = [tuple(row.get(c) for c in spec.columns) for row in rows]
+        spark.createDataFrame(full, spec.row_schema).write.parquet(f"{tmp_path}/{spec.name}.parquet")
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    scored = models.holiday_propensity_model(spark, str(tmp_path)).collect()
+    assert sorted(r.deal_rk for r in scored) == [0, 5, 10, 15] and all(0 <= r.score <= 1 for r in scored)
+
+
 def test_anomaly_rarities_match_brute_force(spark, small_dir):
     got = models.posting_anomaly_scores(spark, small_dir).toPandas()
     p = read(spark, small_dir, "ft_posting_f").distinct().toPandas()
