@@ -25,6 +25,7 @@ import functools
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -203,16 +204,14 @@ class Warehouse:
     def staged(self, df: DataFrame) -> DataFrame:
         """Materialise ``df`` under the warehouse's staging folder and cut its lineage.
 
-        A new state is always written here before it replaces a table, so a
-        failure while computing it leaves the table untouched, and the write
-        never reads the table it replaces. The rows come back in the
-        warehouse's own session, since a stream's batches belong to another
-        one, which doesn't see how partitions are to be overwritten.
+        For rows that several steps read, or that are appended to a table they
+        are computed from. They come back in the warehouse's own session, since
+        a stream's batches belong to another one.
         """
         folder = f"{self.root}/_staging/{uuid.uuid4().hex}"
         return self.spark.read.schema(checkpointed(df, folder).schema).parquet(folder)
 
-    def replace_slices(self, spec: TableSpec, df: DataFrame, slices: Iterable[tuple] | None = None) -> DataFrame:
+    def replace_slices(self, spec: TableSpec, df: DataFrame, slices: Iterable[tuple] | None = None) -> None:
         """Replace whole partitions of ``spec`` by the rows of ``df``.
 
         ``slices`` lists the partition values the run is responsible for, as
@@ -220,35 +219,44 @@ class Warehouse:
         table partitioned by day and bucket). Every stored partition under a
         requested slice that gets no new rows is cleared, so a rerun never
         leaves stale or doubled rows. Partitions are written with dynamic
-        overwrite: a failed write leaves the previous ones in place. Returns
-        the staged rows.
+        overwrite: new files take the place of old ones once all are complete,
+        so a failed write leaves the previous partitions, and ``df`` may be
+        computed from them.
         """
         if not spec.partition_by:
             raise ValueError(f"{spec.name} is not partitioned")
-        rows = self.staged(self._ordered(spec, df).hint("rebalance", *spec.partition_by))
-        present = {tuple(r) for r in rows.select(*spec.partition_by).distinct().collect()}
+        rows = self._ordered(spec, df).hint("rebalance", *spec.partition_by)
         requested = set(slices or ())
-        with _session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            if present:
-                rows.write.insertInto(self.name(spec), overwrite=True)
-        stale = set()
-        if requested:
-            for part in self.partitions(spec):
-                if part not in present and any(part[:len(r)] == r for r in requested):
-                    stale.add(part)
-            full = len(spec.partition_by)
-            stale |= {r for r in requested if len(r) == full and r not in present}
+        before = self._files(spec) if requested else set()
+        # A stream's batches belong to a session of their own.
+        with _session_conf(rows.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+            rows.write.insertInto(self.name(spec), overwrite=True)
+        if not requested:
+            return
+        # A partition that still has a file from before got no new rows.
+        kept = {self._slice_of(spec, path) for path in before & self._files(spec)} if before else set()
+        stale = {part for part in kept if any(part[:len(r)] == r for r in requested)}
+        stale |= {r for r in requested if len(r) == len(spec.partition_by)} - set(self.partitions(spec))
         for values in sorted(stale):
             self._clear_slice(spec, values)
-        return rows
+
+    def _files(self, spec: TableSpec) -> set[str]:
+        """Paths of all files that the table's partitions hold now."""
+        return set(self.stored(spec).inputFiles())
+
+    def _slice_of(self, spec: TableSpec, path: str) -> tuple:
+        """The partition values that the path of a stored file names."""
+        return self._values(spec, unquote(path).split("/")[-1 - len(spec.partition_by):-1])
+
+    def _values(self, spec: TableSpec, named: list[str]) -> tuple:
+        """Typed partition values from texts like ``column=value``."""
+        values = dict(item.split("=", 1) for item in named)
+        return tuple(_typed(spec, c, values[c]) for c in spec.partition_by)
 
     def partitions(self, spec: TableSpec) -> list[tuple]:
         """Stored partitions of a table from the catalog, as typed value tuples."""
-        out = []
-        for (text,) in self.spark.sql(f"SHOW PARTITIONS {self.name(spec)}").collect():
-            values = dict(item.split("=", 1) for item in text.split("/"))
-            out.append(tuple(_typed(spec, c, values[c]) for c in spec.partition_by))
-        return out
+        shown = self.spark.sql(f"SHOW PARTITIONS {self.name(spec)}").collect()
+        return [self._values(spec, text.split("/")) for (text,) in shown]
 
     def _clear_slice(self, spec: TableSpec, values: tuple) -> None:
         part = ", ".join(f"{c}={_sql_literal(v)}" for c, v in zip(spec.partition_by, values))
@@ -271,7 +279,8 @@ class Warehouse:
         the slower one fails and leaves the table to the other.
         """
         if spec.partition_by:
-            return self.replace_slices(spec, df, self.partitions(self.ensure(spec)))
+            self.replace_slices(spec, df, self.partitions(self.ensure(spec)))
+            return self.table(spec)
         rows = self._ordered(spec, df)
         folder = self.location(spec, max(self.versions(spec, complete=False), default=0) + 1)
         rows.write.mode("errorifexists").parquet(folder)
@@ -296,7 +305,8 @@ class Warehouse:
             if not touched:
                 return rows
             stored = self.table(spec).where(_partition_filter(spec, touched))
-            return self.replace_slices(spec, upsert_frame(stored, rows, keys), touched)
+            self.replace_slices(spec, upsert_frame(stored, rows, keys), touched)
+            return self.table(spec).where(_partition_filter(spec, touched))
         new_state = upsert_frame(self.table(spec), self._ordered(spec, batch).select(*spec.columns), keys)
         return self.full_refresh(spec, new_state)
 

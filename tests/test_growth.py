@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerworks.plans import analytics, as_written, ledger, ledger_jobs, models
 from ledgerworks.plans.inputs import LedgerTables, read
 from ledgerworks.plans.month_close import LedgerMarts
+from ledgerworks.session import matching_paths
 from ledgerworks.sources.warehouse import Warehouse
 from ledgerworks.streaming import jobs
 from tests.conftest import canonical
@@ -69,6 +70,12 @@ def test_balances_take_a_backlog_at_once(spark, small_dir, tmp_path):
     assert batches(spark, marts.wh, "turnover") == 1
 
 
+def test_slices_are_written_once(spark, small_dir):
+    marts = ledger_jobs.open_marts(spark, small_dir)
+    marts.fill_turnover("2018-01-10", "2018-01-12")
+    assert marts.turnover().count() and not matching_paths(spark, f"{marts.wh.root}/_staging/*")
+
+
 def test_correspondence_keeps_accounts_whole(spark, small_dir):
     """Only exchange rates are spread over their days."""
     assert plan_of(analytics.turnover_by_correspondence(spark, small_dir)).count("explode(sequence") == 2
