@@ -104,17 +104,16 @@ def _bucket(col: str = "account_rk"):
 
 
 # -- postings and deals -------------------------------------------------------------
-def store_new_postings(wh: Warehouse, batch: DataFrame, spec: S.TableSpec = S.FT_POSTING_F) -> DataFrame:
-    """Append the distinct batch postings not stored yet; returns them (staged).
+def store_new_postings(wh: Warehouse, batch: DataFrame, spec: S.TableSpec = S.FT_POSTING_F) -> list[dt.date]:
+    """Append the distinct batch postings not stored yet; returns the days of all that the batch holds.
 
     The comparison reads only the stored days that the batch touches.
     """
     batch = batch.select(*spec.columns)
-    days = [lit_date(r[0]) for r in batch.select("oper_date").distinct().collect()]
-    stored = wh.table(spec).where(F.col("oper_date").isin(*days))
-    fresh = wh.staged(new_rows(stored, batch))
-    wh.append(spec, fresh)
-    return fresh
+    days = [r[0] for r in batch.select("oper_date").distinct().collect()]
+    stored = wh.table(spec).where(F.col("oper_date").isin(*[lit_date(d) for d in days]))
+    wh.append(spec, new_rows(stored, batch))
+    return days
 
 
 def stream_load_postings_into(wh: Warehouse, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -197,7 +196,8 @@ def stream_turnover_into(marts: LedgerMarts, source: str, start=QUARTER_START, e
 
     Each batch stores its new distinct postings, recomputes the turnover of
     the days they touch, and, for balances, re-carries the accounts they
-    touch from the earliest touched day to the end of the range. What is
+    touch from the earliest touched day to the end of the range. The first
+    batch carries all accounts from the seed, if nothing has yet. What is
     touched follows from the batch, not from what was new in it: after a stop
     between the two writes, the repeated batch stores nothing but must still
     bring the marts up to date.
@@ -205,15 +205,15 @@ def stream_turnover_into(marts: LedgerMarts, source: str, start=QUARTER_START, e
     wh = marts.wh
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store_new_postings(wh, batch, STREAM_POSTINGS)
-        touched = [r[0] for r in batch.select("oper_date").distinct().collect()]
-        days = _in_range(touched, start, end)
+        days = _in_range(store_new_postings(wh, batch, STREAM_POSTINGS), start, end)
         if not days:
             return
         stored = wh.table(STREAM_POSTINGS).where(F.col("oper_date").isin(*[lit_date(d) for d in days]))
         with wh.logged_run("insert", marts.TURNOVER.name, "stream turnover", days[0], days[-1]):
             _refresh_turnover_days(marts, days, stored)
-        if with_balances:
+        if with_balances and not balances_carried(marts, start, end):
+            marts.fill_balances(start, end)
+        elif with_balances:
             accounts = (batch.where(F.col("oper_date").between(lit_date(start), lit_date(end)))
                         .select(F.explode(F.array("credit_account_rk", "debet_account_rk")).alias("account_rk"))
                         .distinct())
@@ -258,21 +258,27 @@ def stream_account_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.turnover()
 
 
+def balances_carried(marts: LedgerMarts, start, end) -> bool:
+    """Whether the run log has a finished run that carried all accounts over the range."""
+    return not marts.wh.table("log_table").where(
+        (F.col("event") == "end") & (F.col("table") == marts.BALANCE.name) & (F.col("query_text") == "account balances")
+        & (F.col("slice_start") <= lit_date(start)) & (F.col("slice_end") >= lit_date(end))).isEmpty()
+
+
 def start_balances(marts: LedgerMarts, seed_date=SEED_DATE, start=QUARTER_START, end=QUARTER_END) -> None:
-    """Seed slice plus balances of every valid account with no turnover yet."""
+    """Seed slice plus balances of every valid account, with the turnover stored so far."""
     marts.fill_opening_balances(seed_date)
-    if not marts.wh.slices(marts.BALANCE) - {(seed_date,)}:
-        prev = marts.balances().where(F.col("on_date") == lit_date(seed_date))
-        empty = marts.turnover().where(F.lit(False))
-        rows = ledger.balance_series(prev, empty, marts.t.accounts, start, end)
-        marts.wh.replace_slices(marts.BALANCE, rows, [(d,) for d in days_between(start, end)])
+    if not balances_carried(marts, start, end):
+        marts.fill_balances(start, end)
 
 
 def stream_account_balances(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream postings into the turnover and balance marts; late postings re-carry later days."""
     marts = StreamingMarts(Warehouse.scratch(spark, "stream"), LedgerTables.read(spark, source_dir))
-    start_balances(marts)
+    marts.fill_opening_balances(SEED_DATE)
     stream_turnover_into(marts, stream_path(source_dir, "ft_posting_f"), with_balances=True)
+    if not balances_carried(marts, QUARTER_START, QUARTER_END):  # no posting of the quarter has arrived
+        marts.fill_balances(QUARTER_START, QUARTER_END)
     return marts.balances()
 
 

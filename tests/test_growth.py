@@ -70,6 +70,12 @@ def test_balances_take_a_backlog_at_once(spark, small_dir, tmp_path):
     assert batches(spark, marts.wh, "turnover") == 1
 
 
+def test_first_streamed_postings_carry_all_accounts_at_once(spark, small_dir, monkeypatch):
+    monkeypatch.delattr(jobs, "recarry_accounts")
+    got = jobs.stream_account_balances(spark, small_dir).where("on_date >= '2018-01-01'")
+    assert canonical(got.collect()) == canonical(ledger_jobs.balance_backfill(spark, small_dir).collect())
+
+
 def test_slices_are_written_once(spark, small_dir):
     marts = ledger_jobs.open_marts(spark, small_dir)
     marts.fill_turnover("2018-01-10", "2018-01-12")
