@@ -52,7 +52,7 @@ class LedgerMarts:
         """Turnover of every day in [start, end]; days without legs are cleared."""
         with self.wh.logged_run("insert", self.TURNOVER.name, "account turnover", start, end):
             rows = ledger.account_turnover(self.t, start, end)
-            self.wh.replace_slices(self.TURNOVER, rows, [(d,) for d in days_between(start, end)])
+            self.wh.replace_slices(self.TURNOVER, rows, [(d,) for d in days_between(start, end)], gather=False)
 
     def fill_opening_balances(self, seed_date) -> None:
         """The balance mart's seed slice from the snapshot of ``seed_date``."""
@@ -71,7 +71,7 @@ class LedgerMarts:
             prev = self.balances().where(F.col("on_date") == lit_date(lo - dt.timedelta(days=1)))
             turnover = self.turnover().where(F.col("on_date").between(lit_date(start), lit_date(end)))
             rows = ledger.balance_series(prev, turnover, self.t.accounts, start, end)
-            self.wh.replace_slices(self.BALANCE, rows, [(d,) for d in days_between(start, end)])
+            self.wh.replace_slices(self.BALANCE, rows, [(d,) for d in days_between(start, end)], gather=False)
 
     def fill_form_101(self, *report_dates) -> None:
         """Report periods, each replacing any earlier run of the same period, in one write."""

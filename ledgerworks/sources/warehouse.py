@@ -211,7 +211,8 @@ class Warehouse:
         folder = f"{self.root}/_staging/{uuid.uuid4().hex}"
         return self.spark.read.schema(checkpointed(df, folder).schema).parquet(folder)
 
-    def replace_slices(self, spec: TableSpec, df: DataFrame, slices: Iterable[tuple] | None = None) -> None:
+    def replace_slices(self, spec: TableSpec, df: DataFrame, slices: Iterable[tuple] | None = None,
+                       gather: bool = True) -> None:
         """Replace whole partitions of ``spec`` by the rows of ``df``.
 
         ``slices`` lists the partition values the run is responsible for, as
@@ -222,10 +223,17 @@ class Warehouse:
         overwrite: new files take the place of old ones once all are complete,
         so a failed write leaves the previous partitions, and ``df`` may be
         computed from them.
+
+        The rows of a partition are gathered first, to be stored in few files.
+        Without ``gather`` they stay where they are, and each task writes a file
+        to each partition it has rows for: that suits large slices, whose rows
+        cost more to move than some more files do.
         """
         if not spec.partition_by:
             raise ValueError(f"{spec.name} is not partitioned")
-        rows = self._ordered(spec, df).hint("rebalance", *spec.partition_by)
+        rows = self._ordered(spec, df)
+        if gather or spec.bucket:  # tasks have rows for every bucket of every day
+            rows = rows.hint("rebalance", *spec.partition_by)
         requested = set(slices or ())
         before = self._files(spec) if requested else set()
         # A stream's batches belong to a session of their own.

@@ -82,6 +82,18 @@ def test_slices_are_written_once(spark, small_dir):
     assert marts.turnover().count() and not matching_paths(spark, f"{marts.wh.root}/_staging/*")
 
 
+def test_days_of_turnover_and_balances_are_not_gathered(spark, small_dir, monkeypatch):
+    """Tasks write their rows of all days; only the opening balances, a single day, are gathered."""
+    frame, gathered = type(spark.range(1)), []
+    monkeypatch.setattr(frame, "hint", lambda self, name, *columns, to=frame.hint: (
+        gathered.append((name, *columns)), to(self, name, *columns))[1])
+    marts = ledger_jobs.open_marts(spark, small_dir)
+    marts.fill_opening_balances("2017-12-31")
+    marts.fill_turnover("2018-01-01", "2018-01-03")
+    marts.fill_balances("2018-01-01", "2018-01-03")
+    assert gathered == [("rebalance", "on_date")]
+
+
 def test_correspondence_keeps_accounts_whole(spark, small_dir):
     """Only exchange rates are spread over their days."""
     assert plan_of(analytics.turnover_by_correspondence(spark, small_dir)).count("explode(sequence") == 2
