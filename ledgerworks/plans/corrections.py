@@ -74,7 +74,8 @@ def changes_from(postings: DataFrame, marts: LedgerMarts, start, end) -> Changes
     now = marts.t.postings.where(F.col("oper_date").isin(days))
     native = ledger.native_turnover(now, start, end).join(keys, KEY, "left_semi")
     new = ledger.turnover_rows(native, marts.t, start, end)
-    old = marts.turnover().where(F.col("on_date").isin(days)).select(*KEY, *(F.col(a).alias(f"old_{a}") for a in AMOUNTS))
+    old = (marts.turnover().where(F.col("on_date").isin(days)).join(keys, KEY, "left_semi")
+           .select(*KEY, *(F.col(a).alias(f"old_{a}") for a in AMOUNTS)))
     turnover = checkpointed(keys.join(new, KEY, "left").join(old, KEY, "left")
                             .select(*ledger.TURNOVER_COLUMNS, *(f"old_{a}" for a in AMOUNTS)))
 
@@ -153,10 +154,13 @@ def impact(changes: Changes, t: LedgerTables, end) -> DataFrame:
 
 
 def reviewed_as_bad(postings: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Distinct postings that some review found bad, whatever others say."""
+    """Distinct postings that some review found bad, whatever others say.
+
+    ``postings`` may hold copies: the few bad ones are cheaper to rid of them than all.
+    """
     columns = postings.columns
     bad = reviews.where("is_bad").select(*columns).dropDuplicates()
-    return postings.join(bad, null_safe_equal(postings, bad, columns), "left_semi")
+    return postings.join(bad, null_safe_equal(postings, bad, columns), "left_semi").dropDuplicates()
 
 
 def correct(marts: LedgerMarts, changes: Changes, report_dates) -> None:
@@ -168,14 +172,14 @@ def correct(marts: LedgerMarts, changes: Changes, report_dates) -> None:
                 (marts.BALANCE, marts.balances(), changes.balances, changes.corrected_balances)):
             days = changes.days(changed)
             if days:
-                wh.replace_slices(spec, corrected(stored.where(F.col("on_date").isin([d for d, in days]))), days)
+                wh.replace_slices(spec, corrected(stored.where(F.col("on_date").isin([d for d, in days]))), days, gather=False)
         marts.fill_form_101(*report_dates)
 
 
 def reverse_bad_postings(spark: SparkSession, source_dir: str, report_dates=QUARTER_REPORT_DATES) -> DataFrame:
     """Take postings that review found bad out of the closed quarter: marts and reports, with the balances that changed."""
     marts = quarter_marts(spark, source_dir, report_dates)
-    bad = checkpointed(reviewed_as_bad(marts.t.postings, read(spark, source_dir, "posting_review")))
+    bad = checkpointed(reviewed_as_bad(read(spark, source_dir, "ft_posting_f"), read(spark, source_dir, "posting_review")))
     marts.t = replace(marts.t, postings=marts.t.postings.join(
         bad, null_safe_equal(marts.t.postings, bad, bad.columns), "left_anti"))
     changes = changes_from(bad, marts, QUARTER_START, QUARTER_END)

@@ -58,6 +58,15 @@ def test_changed_figures_pair_old_and_new(spark):
     assert [r.old_value for r in found if r.ledger_account == "405"] == [None] * 12
 
 
+def test_bad_postings_are_found_once_among_copies(spark):
+    # Postings and reviews are made up for the test.
+    columns = "oper_date date, credit_account_rk long, debet_account_rk long, credit_amount decimal(23,8), debet_amount decimal(23,8)"
+    bad, good = (JANUARY[0], 1, 2, Decimal(5), None), (JANUARY[0], 1, 2, Decimal(6), None)
+    reviews = spark.createDataFrame([(*bad, True), (*bad, False), (*good, False)], f"{columns}, is_bad boolean")
+    found = corrections.reviewed_as_bad(spark.createDataFrame([bad, good, bad], columns), reviews)
+    assert [tuple(r) for r in found.collect()] == [bad]
+
+
 def test_reversed_postings_leave_marts_as_if_never_posted(spark, small_dir, monkeypatch):
     made = []
     monkeypatch.setattr(corrections, "correct", lambda marts, *rest, to=corrections.correct: (
